@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.functions.money import DEFAULT_RATE
-from shelfmark.operators import approx, fines, reports, search
+from shelfmark.operators import approx, contacts, fines, reports, search
 from shelfmark.sources.tables import read_table
 
 
@@ -136,3 +136,8 @@ def approx_top_items(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
 def sample_loans_for_audit(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible uniform sample of distinct loans."""
     return approx.sample_loans_for_audit(read_table(spark, root, "loans"), fraction, seed)
+
+
+def shared_contact_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Members linked, directly or through others, by a shared e-mail or phone."""
+    return contacts.shared_contact_groups(read_table(spark, root, "members"))
