@@ -32,6 +32,10 @@ REGISTRATION_REQUIRED = (
 )
 
 OUTCOME_COLUMNS = ("seq", "member_id", "username", "email_address", "salt", "password_hash", "rejected_rule")
+OUTCOME_SCHEMA = (
+    "seq long, member_id long, username string, email_address string, salt string, "
+    "password_hash binary, rejected_rule string"
+)
 
 
 def cut_applicants(applicants: DataFrame) -> DataFrame:

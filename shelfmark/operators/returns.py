@@ -209,7 +209,7 @@ def replay_return_batches(
 
 # Reference SQL (DuckDB), written in the literal relational form of the
 # update and its trigger (the release rule joins the change set with itself).
-_CHANGE_CTES = """
+CHANGE_CTES = """
 l AS (SELECT DISTINCT * FROM loans),
 ev AS (SELECT DISTINCT * FROM loan_changes),
 latest AS (
@@ -228,9 +228,9 @@ upd AS (
   FROM l LEFT JOIN latest ON l.loan_id = latest.loan_id
 )"""
 
-RECORD_RETURNS_SQL = f"WITH {_CHANGE_CTES}\nSELECT * FROM upd"
+RECORD_RETURNS_SQL = f"WITH {CHANGE_CTES}\nSELECT * FROM upd"
 
-CHANGE_SET_SQL = f"""WITH {_CHANGE_CTES}
+CHANGE_SET_SQL = f"""WITH {CHANGE_CTES}
 SELECT loan_id, item_id, before_return_date, after_return_date,
        before_return_date IS DISTINCT FROM after_return_date AS value_changed
 FROM cs"""
@@ -244,7 +244,7 @@ def _release_sql(first_return: bool) -> str:
         if first_return
         else ""
     )
-    return f"""WITH {_CHANGE_CTES},
+    return f"""WITH {CHANGE_CTES},
 rel AS (
   SELECT DISTINCT c.item_id FROM catalogue c
   WHERE lower(rtrim(c.current_status)) IN ('on loan', 'overdue')

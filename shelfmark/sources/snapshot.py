@@ -15,54 +15,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.session import new_work_dir
+from shelfmark.sources.fs import path_exists, read_text, remove_own, write_text
 from shelfmark.sources.tables import read_table, table_path
 
 MANIFEST = "_SNAPSHOT.json"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    conf = spark._jsparkSession.sessionState().newHadoopConf()
-    return hpath.getFileSystem(conf), hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def _remove_own(spark: SparkSession, path: str) -> None:
-    fs, hpath = _fs(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, hpath = _fs(spark, path)
-    stream = fs.create(hpath, False)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, hpath = _fs(spark, path)
-    stream = fs.open(hpath)
-    reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    try:
-        lines = []
-        while True:
-            line = reader.readLine()
-            if line is None:
-                break
-            lines.append(line)
-        return "\n".join(lines)
-    finally:
-        reader.close()
-
-
 def write_snapshot(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
@@ -89,7 +47,7 @@ def write_snapshot(
         }
         write_text(spark, f"{target}/{MANIFEST}", json.dumps(manifest, sort_keys=True, default=str))
     except BaseException:
-        _remove_own(spark, target)
+        remove_own(spark, target)
         raise
     return target
 
