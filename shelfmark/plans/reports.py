@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.functions.money import DEFAULT_RATE
-from shelfmark.operators import approx, contacts, fines, reports, search
+from shelfmark.operators import approx, contacts, fines, models, reports, search
 from shelfmark.sources.tables import read_table
 
 
@@ -141,3 +141,25 @@ def sample_loans_for_audit(spark: SparkSession, root: str, fraction: float = 0.0
 def shared_contact_groups(spark: SparkSession, root: str) -> DataFrame:
     """Members linked, directly or through others, by a shared e-mail or phone."""
     return contacts.shared_contact_groups(read_table(spark, root, "members"))
+
+
+def late_return_model(spark: SparkSession, root: str) -> DataFrame:
+    """Late-return probability for 2024 loans and loans still out."""
+    return models.late_return_model(
+        read_table(spark, root, "loans"), read_table(spark, root, "members"), read_table(spark, root, "catalogue")
+    )
+
+
+def fine_nonpayment_model(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of staying unpaid for fines of loans due from 2024 on."""
+    return models.fine_nonpayment_model(
+        read_table(spark, root, "fine_repayments"),
+        read_table(spark, root, "loans"),
+        read_table(spark, root, "members"),
+        read_table(spark, root, "catalogue"),
+    )
+
+
+def item_demand_forecast(spark: SparkSession, root: str, horizon: int = 12) -> DataFrame:
+    """Weekly loans per item type forecast for the weeks after the data."""
+    return models.item_demand_forecast(read_table(spark, root, "loans"), read_table(spark, root, "catalogue"), horizon)
