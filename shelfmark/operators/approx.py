@@ -74,5 +74,5 @@ def sample_loans_for_audit(loans: DataFrame, fraction: float = 0.01, seed: int =
     The draw is a 53-bit hash of (loan_id, seed): copies of a loan draw the
     same value, so the filter runs before the de-duplication shuffle.
     """
-    unit = (F.xxhash64(F.col("loan_id"), F.lit(int(seed))) & F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+    unit = F.xxhash64(F.col("loan_id"), F.lit(int(seed))).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
     return distinct_loans(loans.filter(unit < F.lit(float(fraction))))

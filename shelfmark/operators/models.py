@@ -4,9 +4,9 @@ Features are built with DataFrame joins and aggregations (history per member
 and per item, aggregated map-side before joining), and the classifiers are
 Spark ML gradient-boosted trees, trained and applied on the executors.  Only
 information available at the time of prediction is used: member and item
-histories come from the training period alone, and a training row's own
-label is left out of its member's history (leave-one-out), so no row sees
-its own answer.
+histories come from the training period alone, and a training row's history
+is computed out of fold (from the other folds of the training rows), so no
+row sees its own answer.
 
 The demand forecast aggregates loans to (item type, week) first: that
 series is bounded by the calendar, not by the number of loans, and each item
