@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.session import checkpoint_root
+
 
 def email_contact(col: str = "email_address") -> Column:
     """E-mail link key: leading and trailing blanks removed, case folded."""
@@ -46,6 +48,7 @@ def contact_edges(members: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``member_id, group_id``: the smallest member id reachable through shared contacts."""
+    checkpoint_root(edges.sparkSession)
     edges = edges.checkpoint(eager=True)
     labels = edges.select("member_id").distinct().withColumn("label", F.col("member_id")).checkpoint(eager=True)
     while True:

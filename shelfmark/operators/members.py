@@ -17,6 +17,7 @@ from shelfmark.functions.crypto import new_salt, password_digest
 from shelfmark.functions.text import collation_key, cut, email_shape_ok
 from shelfmark.operators.identity import dense_number, high_water
 from shelfmark.schema import APPLICANT_WIDTHS, MEMBERS
+from shelfmark.session import checkpoint_root
 
 # Applicant columns that registration requires, in the order they are checked.
 REGISTRATION_REQUIRED = (
@@ -86,6 +87,7 @@ def register_members(
     salted rows are checkpointed once, so every later use (and any retried
     task) sees the same salts.  Plain passwords appear in neither output.
     """
+    checkpoint_root(applicants.sparkSession)
     ruled = registration_rules(applicants, members)
     h = high_water(members, "member_id") if last_key is None else last_key
     accepted = ruled.filter(F.col("rejected_rule").isNull())

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.dedupe import distinct_loans
+from shelfmark.session import checkpoint_root
 
 DEFAULT_SPLIT = "2024-01-01"
 # Weight of the overall rate when smoothing a member's own rate.
@@ -56,6 +57,7 @@ class TargetRate:
 
     def __init__(self, train: DataFrame, key: str, label: str, row_key: str, prefix: str) -> None:
         self.key, self.row_key, self.prefix = key, row_key, prefix
+        checkpoint_root(train.sparkSession)
         self.overall = float(train.agg(F.avg(label)).first()[0] or 0.0)
         per_fold = train.withColumn("_fold", _fold(row_key)).groupBy(key, "_fold").agg(
             F.sum(label).alias("_pos"), F.count(F.lit(1)).alias("_n")
@@ -129,6 +131,7 @@ def late_return_model(
     member age and tenure, item type and age, the member's and the item's
     late rate in the training period and their numbers of training loans.
     """
+    checkpoint_root(loans.sparkSession)
     cut = dt.date.fromisoformat(split)
     end = dt.date(cut.year + 1, 1, 1)
     base = distinct_loans(loans.select("loan_id", "member_id", "item_id", "loan_date", "due_date", "return_date"))
@@ -171,6 +174,7 @@ def fine_nonpayment_model(
     period, member and item attributes, and the member's unpaid rate in the
     training period.  Repayment columns are never used.
     """
+    checkpoint_root(loans.sparkSession)
     cut = dt.date.fromisoformat(split)
     owner = distinct_loans(loans.select("loan_id", "member_id", "item_id", "loan_date", "due_date", "return_date"))
     rows = (

@@ -17,6 +17,7 @@ from shelfmark.functions.text import collation_key
 from shelfmark.operators.dedupe import distinct_loans
 from shelfmark.operators.identity import dense_number, high_water
 from shelfmark.schema import ARCHIVED_COLUMNS, ARCHIVED_MEMBERS
+from shelfmark.session import checkpoint_root
 
 
 def email_token(col: str) -> Column:
@@ -142,6 +143,7 @@ def replay_removal_requests(
     between steps to keep the lineage short.
     """
     spark = members.sparkSession
+    checkpoint_root(spark)
     req = requests.select("request_id", "member_id", "last_name", "requested_at")
     m = request_matches(members, req, "request_id", "requested_at").distinct()
     emails = members.select("member_id", email_token("email_address").alias("_email"))

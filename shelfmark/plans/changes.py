@@ -20,6 +20,7 @@ from shelfmark.operators.dedupe import distinct_rows
 from shelfmark.operators.identity import assign_identity as assign_identity_op
 from shelfmark.operators.identity import high_water
 from shelfmark.schema import KEYS
+from shelfmark.session import checkpoint_root
 from shelfmark.sources.snapshot import write_snapshot
 from shelfmark.sources.tables import read_table, table_path
 
@@ -219,6 +220,7 @@ def restrict_delete(spark: SparkSession, root: str, out: str | None = None) -> D
     When nothing blocks, the members are deleted and archived in a new
     snapshot; when anything blocks, nothing is written.
     """
+    checkpoint_root(spark)
     members = read_table(spark, root, "members")
     requests = read_table(spark, root, "removal_requests")
     blockers = removal.restrict_delete(members, requests, read_table(spark, root, "loans")).checkpoint(eager=True)
@@ -243,6 +245,7 @@ def remove_members(spark: SparkSession, root: str, out: str | None = None) -> Da
     Returns one row per requested member: outcome, new archive key, and the
     numbers of loans and fines removed with it.
     """
+    checkpoint_root(spark)
     members = read_table(spark, root, "members")
     archived = read_table(spark, root, "archived_members")
     loans = read_table(spark, root, "loans")

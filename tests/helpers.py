@@ -52,3 +52,46 @@ def auc(scores, labels) -> float:
     y = pd.Series(list(labels)).to_numpy().astype(bool)
     pos, neg = y.sum(), (~y).sum()
     return float((ranks[y].sum() - pos * (pos + 1) / 2) / (pos * neg))
+
+
+def frame(spark, table: str, data: list[dict]):
+    """A DataFrame of ``table``'s declared schema from a few rows given as dicts."""
+    from shelfmark.schema import SCHEMAS
+
+    schema = SCHEMAS[table]
+    return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in data], schema)
+
+
+def like(value: str, pattern: str) -> bool:
+    """Plain-Python LIKE with bracket classes, case-insensitive, match anywhere."""
+    import re
+
+    out, i = [], 0
+    while i < len(pattern):
+        ch = pattern[i]
+        if ch == "%":
+            out.append(".*")
+        elif ch == "_":
+            out.append(".")
+        elif ch == "[" and pattern.find("]", i + 1) != -1:
+            close = pattern.find("]", i + 1)
+            body = pattern[i + 1 : close]
+            neg = body.startswith("^")
+            members = body[1:] if neg else body
+            if not members:
+                out.append(re.escape(ch))
+            else:
+                chars, j = [], 0
+                while j < len(members):
+                    if j + 2 < len(members) and members[j + 1] == "-":
+                        chars.append(re.escape(members[j]) + "-" + re.escape(members[j + 2]))
+                        j += 3
+                    else:
+                        chars.append(re.escape(members[j]))
+                        j += 1
+                out.append("[" + ("^" if neg else "") + "".join(chars) + "]")
+                i = close
+        else:
+            out.append(re.escape(ch))
+        i += 1
+    return re.search("".join(out), value, re.S | re.I) is not None
