@@ -230,7 +230,8 @@ def _fit_series(horizon: int):
         start = pd.Timestamp(pdf["week_start"].min())
         weeks = ((pd.to_datetime(pdf["week_start"]) - start).dt.days // 7).to_numpy(dtype=float)
         y = pdf["loans"].to_numpy(dtype=float)
-        last = weeks.max()
+        # Weeks after a type's last loan, up to the last complete week of the data, count as 0.
+        last = float((pd.Timestamp(pdf["data_last_week"].iloc[0]) - start).days // 7)
         all_weeks = np.arange(0, last + 1)
         counts = np.zeros(len(all_weeks))
         counts[weeks.astype(int)] = y
@@ -266,4 +267,10 @@ def item_demand_forecast(loans: DataFrame, catalogue: DataFrame, horizon: int =
     (two harmonics), fitted by weighted least squares on its last two years.
     """
     weekly = weekly_loans_by_type(loans, catalogue)
-    return weekly.groupBy("item_type").applyInPandas(_fit_series(horizon), FORECAST_SCHEMA)
+    # One row: the last complete week of the whole data, shared by every series.
+    last_week = weekly.agg(F.max("week_start").alias("data_last_week"))
+    return (
+        weekly.crossJoin(F.broadcast(last_week))
+        .groupBy("item_type")
+        .applyInPandas(_fit_series(horizon), FORECAST_SCHEMA)
+    )
