@@ -210,3 +210,71 @@ SELECT l.member_id, count(*) AS fines,
 FROM fine_repayments f JOIN (SELECT DISTINCT loan_id, member_id FROM loans) l ON f.loan_id = l.loan_id
 GROUP BY l.member_id
 """
+
+# Known item states under the collation, and which of them mean "lent out".
+KNOWN_STATUSES = ("available", "on loan", "overdue", "removed", "lost")
+LENT_STATUSES = ("on loan", "overdue")
+
+
+def item_status_drift(catalogue: DataFrame, loans: DataFrame, as_of=None) -> DataFrame:
+    """Catalogue rows whose status disagrees with the item's loans at ``as_of``.
+
+    Loans are reduced to one row per item (open loans and the earliest due
+    date among them) before meeting the catalogue, so a popular item is one
+    row on the join.  Each drifting row gets the first issue that applies:
+    ``unknown_status`` (not one of the five states), ``lent_without_open_loan``
+    (On Loan or Overdue with no loan out), ``open_loan_on_shelf`` (Available,
+    Removed or Lost with a loan out), ``late_not_marked_overdue`` (On Loan
+    while a loan is past due), ``overdue_but_not_late`` (Overdue while no loan
+    out is past due).
+    """
+    a = AsOf.parse(as_of)
+    open_per_item = (
+        distinct_loans(loans.filter(F.col("return_date").isNull()).select("loan_id", "item_id", "due_date"))
+        .groupBy("item_id")
+        .agg(F.count(F.lit(1)).alias("open_loans"), F.min("due_date").alias("earliest_due_date"))
+    )
+    status = F.lower(F.rtrim(F.col("current_status")))
+    n = F.coalesce(F.col("open_loans"), F.lit(0))
+    late = F.coalesce(F.col("earliest_due_date") < F.lit(a.date), F.lit(False))
+    issue = (
+        F.when(status.isNull() | ~status.isin(*KNOWN_STATUSES), F.lit("unknown_status"))
+        .when(status.isin(*LENT_STATUSES) & (n == 0), F.lit("lent_without_open_loan"))
+        .when(~status.isin(*LENT_STATUSES) & (n > 0), F.lit("open_loan_on_shelf"))
+        .when((status == "on loan") & late, F.lit("late_not_marked_overdue"))
+        .when((status == "overdue") & ~late, F.lit("overdue_but_not_late"))
+    )
+    return (
+        catalogue.select("item_id", "current_status")
+        .join(open_per_item, "item_id", "left")
+        .select(
+            "item_id",
+            "current_status",
+            n.cast("long").alias("open_loans"),
+            "earliest_due_date",
+            issue.alias("issue"),
+        )
+        .filter(F.col("issue").isNotNull())
+    )
+
+
+ITEM_STATUS_DRIFT_SQL = """
+WITH o AS (
+  SELECT item_id, count(*) AS open_loans, min(due_date) AS earliest_due_date
+  FROM (SELECT DISTINCT * FROM loans) WHERE return_date IS NULL GROUP BY item_id
+), c AS (
+  SELECT c.item_id, c.current_status, lower(rtrim(c.current_status)) AS s,
+         CAST(coalesce(o.open_loans, 0) AS BIGINT) AS open_loans, o.earliest_due_date,
+         coalesce(o.earliest_due_date < DATE '2025-01-01', false) AS late
+  FROM catalogue c LEFT JOIN o ON o.item_id = c.item_id
+)
+SELECT item_id, current_status, open_loans, earliest_due_date, issue FROM (
+  SELECT *, CASE
+    WHEN s IS NULL OR s NOT IN ('available', 'on loan', 'overdue', 'removed', 'lost') THEN 'unknown_status'
+    WHEN s IN ('on loan', 'overdue') AND open_loans = 0 THEN 'lent_without_open_loan'
+    WHEN s NOT IN ('on loan', 'overdue') AND open_loans > 0 THEN 'open_loan_on_shelf'
+    WHEN s = 'on loan' AND late THEN 'late_not_marked_overdue'
+    WHEN s = 'overdue' AND NOT late THEN 'overdue_but_not_late'
+  END AS issue FROM c
+) WHERE issue IS NOT NULL
+"""

@@ -72,6 +72,11 @@ def members_with_overdue_loans(spark: SparkSession, root: str, as_of=None) -> Da
     )
 
 
+def item_status_drift(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Catalogue items whose recorded status disagrees with their loans."""
+    return reports.item_status_drift(read_table(spark, root, "catalogue"), read_table(spark, root, "loans"), as_of)
+
+
 def outstanding_fines_by_member(spark: SparkSession, root: str) -> DataFrame:
     """Per member: number of fines, owed, repaid and outstanding."""
     return reports.outstanding_fines_by_member(
