@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +53,14 @@ def validate_library(spark: SparkSession, root: str, out: str | None = None) ->
     return spark.read.parquet(target)
 
 
+def _per_table(frames: list[DataFrame], *aggs) -> dict[str, dict]:
+    """Aggregates per ``table_name`` over the union of ``frames``: one job, five rows back."""
+    union = frames[0]
+    for frame in frames[1:]:
+        union = union.unionByName(frame)
+    return {r["table_name"]: r.asDict() for r in union.groupBy("table_name").agg(*aggs).collect()}
+
+
 def load_library_snapshot(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load the raw tables into a typed snapshot, quarantining rows that break a rule.
 
@@ -65,9 +74,16 @@ def load_library_snapshot(spark: SparkSession, root: str, out: str | None = None
     raw = read_tables(spark, root, *LIBRARY_TABLES)
     distinct = {t: df.distinct() for t, df in raw.items()}
     violations = integrity.validate_library(distinct)
-    rules = violations.groupBy("table_name", "row_key").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
+    # The audit runs once: its per-key rule lists are kept for the ten writes
+    # below (a lost block is recomputed from lineage, not lost).
+    rules = (
+        violations.groupBy("table_name", "row_key")
+        .agg(F.sort_array(F.collect_set("rule")).alias("rules"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
 
     outputs: dict[str, DataFrame] = {}
+    tagged_tables: list[DataFrame] = []
     for t, df in distinct.items():
         key = KEYS[t]
         bad_keys = rules.filter(F.col("table_name") == t).select(F.col("row_key").alias(key), "rules")
@@ -78,22 +94,46 @@ def load_library_snapshot(spark: SparkSession, root: str, out: str | None = None
                 F.col("rules")
             ),
         )
+        # Each table is de-duplicated and tagged once, for its good and bad halves.
+        tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+        tagged_tables.append(tagged)
         outputs[t] = tagged.filter(F.col("rules").isNull()).drop("rules")
         outputs[f"{t}_quarantine"] = tagged.filter(F.col("rules").isNotNull())
 
-    high_water = {t: raw[t].agg(F.max(KEYS[t])).first()[0] for t in LIBRARY_TABLES}
+    # Raw row counts and key high-water marks of all five tables in one job.
+    raw_stats = _per_table(
+        [raw[t].select(F.lit(t).alias("table_name"), F.col(KEYS[t]).alias("_key")) for t in LIBRARY_TABLES],
+        F.count(F.lit(1)).alias("n"),
+        F.max("_key").alias("high"),
+    )
+    high_water = {t: raw_stats[t]["high"] for t in LIBRARY_TABLES}
     target = write_snapshot(
         spark, outputs, path=out, purpose="library-snapshot", high_water=high_water
     )
 
+    # Distinct counts, and the written tables read back, one job each.
+    distinct_counts = _per_table(
+        [df.select(F.lit(t).alias("table_name")) for t, df in zip(LIBRARY_TABLES, tagged_tables)],
+        F.count(F.lit(1)).alias("n"),
+    )
+    written_counts = _per_table(
+        [
+            spark.read.parquet(f"{target}/{name}.parquet").select(F.lit(name).alias("table_name"))
+            for t in LIBRARY_TABLES
+            for name in (t, f"{t}_quarantine")
+        ],
+        F.count(F.lit(1)).alias("n"),
+    )
     rows = []
     for t in LIBRARY_TABLES:
-        written = read_table(spark, target, t).count()
-        quarantined = spark.read.parquet(f"{target}/{t}_quarantine.parquet").count()
-        n_distinct = distinct[t].count()
+        written = written_counts.get(t, {}).get("n", 0)
+        quarantined = written_counts.get(f"{t}_quarantine", {}).get("n", 0)
+        n_distinct = distinct_counts.get(t, {}).get("n", 0)
         if written + quarantined != n_distinct:
             raise RuntimeError(f"snapshot of {t} lost rows: {written} + {quarantined} != {n_distinct}")
-        rows.append((t, raw[t].count(), n_distinct, written, quarantined))
+        rows.append((t, raw_stats.get(t, {}).get("n", 0), n_distinct, written, quarantined))
+    for df in (rules, *tagged_tables):
+        df.unpersist()
     return spark.createDataFrame(
         rows, "table_name string, rows_read long, rows_distinct long, rows_written long, rows_quarantined long"
     )
