@@ -312,9 +312,10 @@ def stream_register_members(
         done = _committed(spark, state)
         if any(d["batch"] == batch_id for d in done):
             return
+        # Members accepted by earlier micro-batches, read in one scan.
         current = base
-        for d in done:
-            current = current.unionByName(spark.read.parquet(d["members"]))
+        if done:
+            current = base.unionByName(spark.read.parquet(*[d["members"] for d in done]).select(*MEMBERS.names))
         last = max([base_high] + [d["high_water"] for d in done])
         outcomes, new_rows = members.register_members(batch, current, last_key=last)
         rows_path = f"{state}/members/batch={batch_id}"
@@ -334,9 +335,10 @@ def stream_register_members(
 def current_members(spark: SparkSession, root: str, state_dir: str) -> DataFrame:
     """The members table with every member registered by the stream appended."""
     base = read_table(spark, root, "members")
-    for d in _committed(spark, state_dir.rstrip("/")):
-        base = base.unionByName(spark.read.parquet(d["members"]).select(*MEMBERS.names))
-    return base
+    done = _committed(spark, state_dir.rstrip("/"))
+    if not done:
+        return base
+    return base.unionByName(spark.read.parquet(*[d["members"] for d in done]).select(*MEMBERS.names))
 
 
 def stream_removal_requests(
