@@ -7,8 +7,9 @@ number), so labels are propagated over the member-contact edges instead:
 each contact takes the smallest label of its members, each member the
 smallest label of its contacts, until nothing changes.  Every step is two
 aggregations (combined map-side) and two joins on single-valued sides; the
-number of steps follows the longest chain of links, and labels are
-checkpointed between steps so the lineage stays short.
+number of steps grows with the logarithm of the longest chain of links
+(labels also jump to their label's label), and labels are checkpointed
+between steps so the lineage stays short.
 """
 
 from __future__ import annotations
@@ -47,7 +48,14 @@ def contact_edges(members: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``member_id, group_id``: the smallest member id reachable through shared contacts."""
+    """``member_id, group_id``: the smallest member id reachable through shared contacts.
+
+    Each step spreads labels one contact further and then lets every member
+    take its label's own label (pointer jumping), so a long chain of links
+    collapses in a number of steps that grows with the logarithm of its
+    length rather than with the length.  Labels only decrease and always
+    name a member of the same group, so the fixpoint is the group minimum.
+    """
     checkpoint_root(edges.sparkSession)
     edges = edges.checkpoint(eager=True)
     labels = edges.select("member_id").distinct().withColumn("label", F.col("member_id")).checkpoint(eager=True)
@@ -58,10 +66,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy("member_id")
             .agg(F.min("clabel").alias("candidate"))
         )
+        spread = labels.join(proposed, "member_id", "left").select(
+            "member_id",
+            F.col("label").alias("old"),
+            F.least("label", F.coalesce("candidate", "label")).alias("label"),
+        )
+        # The label's own label; a group's minimum is one hot key here, which
+        # adaptive execution splits (the other side holds one row per member).
+        jumps = labels.select(F.col("member_id").alias("label"), F.col("label").alias("jump"))
         updated = (
-            labels.join(proposed, "member_id", "left")
-            .select("member_id", F.least("label", F.coalesce("candidate", "label")).alias("label"),
-                    (F.col("candidate") < F.col("label")).alias("changed"))
+            spread.join(jumps, "label", "left")
+            .select(
+                "member_id",
+                F.least("label", F.coalesce("jump", "label")).alias("label"),
+                "old",
+            )
+            .withColumn("changed", F.col("label") < F.col("old"))
+            .drop("old")
             .checkpoint(eager=True)
         )
         changed = not updated.filter(F.col("changed")).isEmpty()
