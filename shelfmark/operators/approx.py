@@ -1,8 +1,12 @@
 """Estimates and samples over the loans table.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose per-group
-state is a few kilobytes and merges map-side, so no (item, member) pair is
-ever shuffled.  Quantiles use Spark's Greenwald-Khanna summaries
+Distinct borrowers per date use HyperLogLog++ (``approx_count_distinct``):
+dates are few and their member sets grow with the data, so a fixed-size
+sketch per date that merges map-side is the cheap plan.  Items are the
+opposite: many groups with a handful of borrowers each, where a sketch
+buffer per item per task (kilobytes) outweighs the pairs it summarises, so
+borrowers per item are counted exactly in two levels (distinct pairs, then
+counts).  Quantiles use Spark's Greenwald-Khanna summaries
 (``percentile_approx``).  The sample is a hash of the loan key compared with
 the fraction, so it is independent of partitioning and reproducible.
 """
@@ -17,14 +21,21 @@ from pyspark.sql import functions as F
 from shelfmark.operators.dedupe import distinct_loans
 from shelfmark.operators.reports import loan_count_by_item
 
-# Relative standard deviation asked of the distinct-count sketches.
-DEFAULT_RSD = 0.01
+# Relative standard deviation of the per-date sketches: 2% keeps at least
+# 95% of estimates within 5% (2.5 standard deviations) at 4096 registers.
+DEFAULT_RSD = 0.02
 QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_borrowers_per_item(loans: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_borrowers_per_item(loans: DataFrame) -> DataFrame:
+    """Borrowers per item, counted exactly (at least 1 for every item in loans).
+
+    Spark plans the distinct count in two levels: (item, member) pairs are
+    de-duplicated map-side and shuffled on the pair, so a popular item is
+    spread over many tasks, then per-item counts are merged.
+    """
     return loans.groupBy("item_id").agg(
-        F.greatest(F.approx_count_distinct("member_id", rsd), F.lit(1)).cast("long").alias("borrowers")
+        F.greatest(F.countDistinct("member_id"), F.lit(1)).cast("long").alias("borrowers")
     )
 
 

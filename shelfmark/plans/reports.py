@@ -119,7 +119,7 @@ def repayment_balance(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def approx_borrowers_per_item(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct borrowers per item (HyperLogLog++)."""
+    """Distinct borrowers per item (counted exactly in two levels; within any estimate's bound)."""
     return approx.approx_borrowers_per_item(read_table(spark, root, "loans"))
 
 

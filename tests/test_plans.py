@@ -94,8 +94,15 @@ def test_member_lookup_does_not_shuffle_and_runs_in_generated_code(spark, data_r
     assert re.search(r"\*\(\d+\) (Filter|Project|ColumnarToRow)", plan_of(df))
 
 
-def test_distinct_counts_use_sketches_not_pair_shuffles(spark, data_root):
-    plan = plan_of(report_jobs.approx_borrowers_per_item(spark, f"{data_root}/sf0.001"))
+def test_daily_active_members_merge_sketches(spark, data_root):
+    plan = plan_of(report_jobs.approx_daily_active_members(spark, f"{data_root}/sf0.001"))
     assert "HyperLogLogPlusPlus" in plan or "approx_count_distinct" in plan
-    # One shuffle, on the item only: (item, member) pairs never move.
+    # One shuffle, on the date only: (date, member) pairs never move.
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+
+
+def test_borrowers_per_item_shuffle_pairs_before_items(spark, data_root):
+    plan = plan_of(report_jobs.approx_borrowers_per_item(spark, f"{data_root}/sf0.001"))
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    # The first shuffle (deepest in the plan) is on (item, member) pairs, so a popular item is spread.
+    assert any("item_id" in e and "member_id" in e for e in exchanges)
