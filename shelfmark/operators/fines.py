@@ -177,3 +177,56 @@ SELECT fine_id, loan_id, fine_owed, amount_repaid,
        repayment_method
 FROM fine_repayments
 """
+
+
+def loan_record_anomalies(loans: DataFrame, as_of=None, rate: Decimal | str | None = DEFAULT_RATE) -> DataFrame:
+    """Loans whose own dates or stored overdue columns contradict each other.
+
+    One row per (loan, issue), for data repair: ``due_before_loan``,
+    ``returned_before_loan``, ``returned_after_as_of`` (a return dated after
+    the reporting date), ``negative_overdue_days`` and
+    ``amount_not_days_times_rate`` (both stored columns present, but the
+    amount is not the stored days times ``rate``).  The checks are row-local:
+    after the key de-duplication, one pass flags and explodes the issues.
+    """
+    a = AsOf.parse(as_of)
+    issues = [
+        ("due_before_loan", F.col("due_date") < F.col("loan_date")),
+        ("returned_before_loan", F.col("return_date") < F.col("loan_date")),
+        ("returned_after_as_of", F.col("return_date") > a.date_lit()),
+        ("negative_overdue_days", F.col("overdue_days") < 0),
+        (
+            "amount_not_days_times_rate",
+            F.col("overdue_amount").isNotNull()
+            & F.col("overdue_days").isNotNull()
+            & (F.col("overdue_amount") != times_rate("overdue_days", rate)),
+        ),
+    ]
+    found = F.filter(
+        F.array(*[F.when(test, F.lit(name)) for name, test in issues]), lambda x: x.isNotNull()
+    )
+    columns = ["loan_id", "member_id", "item_id", "loan_date", "due_date", "return_date"]
+    return (
+        distinct_loans(loans.select(*columns, "overdue_days", "overdue_amount"))
+        .select(*columns, found.alias("_issues"))
+        .filter(F.size("_issues") > 0)
+        .select(*columns, F.explode("_issues").alias("issue"))
+    )
+
+
+LOAN_RECORD_ANOMALIES_SQL = """
+WITH l AS (SELECT DISTINCT * FROM loans), i AS (
+  SELECT loan_id, member_id, item_id, loan_date, due_date, return_date, 'due_before_loan' AS issue
+  FROM l WHERE due_date < loan_date
+  UNION ALL SELECT loan_id, member_id, item_id, loan_date, due_date, return_date, 'returned_before_loan'
+  FROM l WHERE return_date < loan_date
+  UNION ALL SELECT loan_id, member_id, item_id, loan_date, due_date, return_date, 'returned_after_as_of'
+  FROM l WHERE return_date > DATE '2025-01-01'
+  UNION ALL SELECT loan_id, member_id, item_id, loan_date, due_date, return_date, 'negative_overdue_days'
+  FROM l WHERE overdue_days < 0
+  UNION ALL SELECT loan_id, member_id, item_id, loan_date, due_date, return_date, 'amount_not_days_times_rate'
+  FROM l WHERE overdue_amount IS NOT NULL AND overdue_days IS NOT NULL
+    AND overdue_amount <> CAST(overdue_days * CAST(0.10 AS DECIMAL(19,4)) AS DECIMAL(19,4))
+)
+SELECT * FROM i
+"""

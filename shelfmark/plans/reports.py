@@ -113,6 +113,13 @@ def overdue_open_loans(
     return fines.overdue_open_loans(read_table(spark, root, "loans"), as_of, rate)
 
 
+def loan_record_anomalies(
+    spark: SparkSession, root: str, as_of=None, rate: Decimal | str | None = DEFAULT_RATE
+) -> DataFrame:
+    """Loans whose dates or stored overdue columns contradict each other, one row per issue."""
+    return fines.loan_record_anomalies(read_table(spark, root, "loans"), as_of, rate)
+
+
 def repayment_balance(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Fine rows with recomputed outstanding balances."""
     return fines.repayment_balance(read_table(spark, root, "fine_repayments"), as_of)

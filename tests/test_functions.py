@@ -175,3 +175,32 @@ def test_repayment_balance_is_owed_minus_repaid(spark):
 def test_functions_stay_in_the_jvm(titles):
     plan = titles.filter(like_matches("t", "the ")).select(collation_key("t"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_loan_record_anomalies_flags_each_issue_once(spark):
+    # Loan rows made up for the test: one clean row and one row per kind of contradiction.
+    day = dt.date
+    loans = frame(
+        spark,
+        "loans",
+        [
+            {"loan_id": 1, "loan_date": day(2024, 1, 1), "due_date": day(2024, 1, 15), "return_date": day(2024, 1, 20),
+             "overdue_days": 5, "overdue_amount": Decimal("0.5")},
+            {"loan_id": 2, "loan_date": day(2024, 1, 10), "due_date": day(2024, 1, 1)},
+            {"loan_id": 3, "loan_date": day(2024, 1, 10), "due_date": day(2024, 1, 20), "return_date": day(2024, 1, 5)},
+            {"loan_id": 4, "loan_date": day(2024, 12, 1), "due_date": day(2024, 12, 15), "return_date": day(2025, 2, 1)},
+            {"loan_id": 5, "loan_date": day(2024, 1, 1), "due_date": day(2024, 1, 15), "overdue_days": -2},
+            {"loan_id": 6, "loan_date": day(2024, 1, 1), "due_date": day(2024, 1, 15), "overdue_days": 3,
+             "overdue_amount": Decimal("0.35")},
+            {"loan_id": 6, "loan_date": day(2024, 1, 1), "due_date": day(2024, 1, 15), "overdue_days": 3,
+             "overdue_amount": Decimal("0.35")},
+        ],
+    )
+    got = sorted((r.loan_id, r.issue) for r in fines.loan_record_anomalies(loans).collect())
+    assert got == [
+        (2, "due_before_loan"),
+        (3, "returned_before_loan"),
+        (4, "returned_after_as_of"),
+        (5, "negative_overdue_days"),
+        (6, "amount_not_days_times_rate"),
+    ]
