@@ -20,6 +20,14 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Read splits and post-shuffle partitions of about 256 MiB: large enough
+    # that a 100 TB scan is a few hundred thousand tasks, small enough that a
+    # task's sort and aggregation buffers fit in executor memory.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Coalesce shuffle partitions to the advisory size rather than to the
+    # cluster's core count (the setting Spark recommends for shared clusters).
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
@@ -32,6 +40,16 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 256 << 20, minimum: int = 8) -> int:
+    """Initial shuffle partitions for a job reading ``input_bytes``.
+
+    Adaptive execution only coalesces partitions, never splits them (skewed
+    join partitions aside), so the initial count must be large enough for the
+    biggest shuffle: about one partition per ``partition_bytes`` of input.
+    """
+    return max(minimum, -(-int(input_bytes) // int(partition_bytes)))
+
+
 def build_session(master: str | None = None, app_name: str = "shelfmark", **conf: str) -> SparkSession:
     """Create or get a session with the recommended settings (plus ``conf``)."""
     builder = SparkSession.builder.appName(app_name)

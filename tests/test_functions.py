@@ -204,3 +204,11 @@ def test_loan_record_anomalies_flags_each_issue_once(spark):
         (5, "negative_overdue_days"),
         (6, "amount_not_days_times_rate"),
     ]
+
+
+def test_shuffle_partitions_grow_with_input():
+    from shelfmark.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(256 << 20) == 8
+    assert shuffle_partitions_for(100 * (1 << 40)) == 409_600
