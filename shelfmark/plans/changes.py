@@ -21,7 +21,7 @@ from shelfmark.operators.identity import assign_identity as assign_identity_op
 from shelfmark.operators.identity import high_water
 from shelfmark.schema import KEYS
 from shelfmark.session import checkpoint_root
-from shelfmark.sources.snapshot import write_snapshot
+from shelfmark.sources.snapshot import last_issued_key, write_snapshot
 from shelfmark.sources.tables import read_table, table_path
 
 
@@ -36,8 +36,8 @@ def register_members(spark: SparkSession, root: str, out: str | None = None) ->
     """Register the applications: keys, salts and digests for accepted ones, the
     first failing rule for rejected ones; accepted rows are appended to members."""
     members = read_table(spark, root, "members")
-    outcomes, new_rows = member_ops.register_members(read_table(spark, root, "applicants"), members)
-    last = high_water(members, "member_id")
+    last = last_issued_key(spark, root, "members", members, "member_id")
+    outcomes, new_rows = member_ops.register_members(read_table(spark, root, "applicants"), members, last_key=last)
     issued = new_rows.agg(F.max("member_id")).first()[0]
     snapshot = write_snapshot(
         spark,
@@ -51,7 +51,9 @@ def register_members(spark: SparkSession, root: str, out: str | None = None) ->
 
 def assign_identity(spark: SparkSession, root: str) -> DataFrame:
     """New member keys for every applicant, densely after the last issued key."""
-    return assign_identity_op(read_table(spark, root, "applicants"), read_table(spark, root, "members"))
+    members = read_table(spark, root, "members")
+    last = last_issued_key(spark, root, "members", members, "member_id")
+    return assign_identity_op(read_table(spark, root, "applicants"), members, last_key=last)
 
 
 def update_member_details(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -235,6 +237,7 @@ def restrict_delete(spark: SparkSession, root: str, out: str | None = None) -> D
             },
             path=out,
             purpose="restrict-delete",
+            high_water={"members": last_issued_key(spark, root, "members", members, "member_id")},
         )
     return blockers
 
@@ -284,6 +287,8 @@ def remove_members(spark: SparkSession, root: str, out: str | None = None) -> Da
         },
         path=out,
         purpose="remove-members",
+        # Keys of removed members are never issued again.
+        high_water={"members": last_issued_key(spark, root, "members", members, "member_id")},
     )
     return _read_back(spark, snapshot, "removal_outcomes")
 
@@ -312,5 +317,6 @@ def replay_removal_requests(spark: SparkSession, root: str, out: str | None = No
         },
         path=out,
         purpose="replay-removals",
+        high_water={"members": last_issued_key(spark, root, "members", members, "member_id")},
     )
     return _read_back(spark, snapshot, "request_outcomes")

@@ -13,6 +13,7 @@ import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmark.session import new_work_dir
 from shelfmark.sources.fs import path_exists, read_text, remove_own, write_text
@@ -64,3 +65,25 @@ def read_snapshot_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     if not is_snapshot(spark, path):
         raise FileNotFoundError(f"not a complete snapshot: {path}")
     return read_table(spark, path, name)
+
+
+def recorded_high_water(spark: SparkSession, path: str, table: str) -> int | None:
+    """The last key issued for ``table`` as recorded by the snapshot at ``path``, if any.
+
+    Raw extracts carry no record; callers then use the largest key present.
+    """
+    if not is_snapshot(spark, path):
+        return None
+    value = read_manifest(spark, path).get("high_water", {}).get(table)
+    return int(value) if value is not None else None
+
+
+def last_issued_key(spark: SparkSession, path: str, table: str, df: DataFrame, key: str) -> int:
+    """The larger of the recorded high-water mark and the largest key present.
+
+    Keys of deleted rows are never issued again: a snapshot written after a
+    delete records the mark from before it.
+    """
+    row = df.agg(F.max(key)).first()
+    present = int(row[0]) if row[0] is not None else 0
+    return max(present, recorded_high_water(spark, path, table) or 0)

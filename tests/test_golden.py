@@ -208,3 +208,22 @@ def test_restrict_delete_reports_the_blocking_loans(spark, library, scratch):
     assert sorted(r.loan_id for r in blockers.collect()) == [1, 5]
     # Refused: nothing is written.
     assert not (Path(scratch) / "res").exists()
+
+
+def test_keys_of_removed_members_are_not_issued_again(spark, library, scratch):
+    # Remove member 5 (the largest key), then register one applicant: the new key is 6, not 5.
+    tables = dict(library)
+    tables["removal_requests"] = frame(spark, "removal_requests", [
+        {"request_id": 1, "member_id": 5, "requested_at": dt.datetime(2023, 4, 5, 13, 0)}
+    ])
+    root = write_root(f"{scratch}/lib", tables)
+    (outcome,) = changes.remove_members(spark, root, out=f"{scratch}/after").collect()
+    assert (outcome.member_id, outcome.outcome) == (5, "removed")
+    # The snapshot holds the changed tables and its manifest; the feeds come from the library.
+    after = f"{scratch}/after"
+    library["applicants"].write.parquet(f"{after}/applicants.parquet")
+    library["catalogue"].write.parquet(f"{after}/catalogue.parquet")
+    (reg,) = changes.register_members(spark, after, out=f"{scratch}/reg").collect()
+    assert reg.member_id == 6
+    (key,) = changes.assign_identity(spark, after).collect()
+    assert key.member_id == 6
