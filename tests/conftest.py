@@ -9,6 +9,9 @@ import pytest
 
 from shelfmark.session import build_session
 
+# The ten-loan library fixture used by the golden and edge-case tests.
+pytest_plugins = ["library_fixture"]
+
 
 @pytest.fixture(scope="session")
 def spark():
