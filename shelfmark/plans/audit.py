@@ -108,7 +108,7 @@ def load_library_snapshot(spark: SparkSession, root: str, out: str | None = None
     )
     high_water = {t: raw_stats[t]["high"] for t in LIBRARY_TABLES}
     target = write_snapshot(
-        spark, outputs, path=out, purpose="library-snapshot", high_water=high_water
+        spark, outputs, path=out, base=root, purpose="library-snapshot", high_water=high_water
     )
 
     # Distinct counts, and the written tables read back, one job each.

@@ -42,7 +42,7 @@ def register_members(spark: SparkSession, root: str, out: str | None = None) ->
     snapshot = write_snapshot(
         spark,
         {"members": members.unionByName(new_rows), "registrations": outcomes},
-        path=out,
+        path=out, base=root,
         purpose="register-members",
         high_water={"members": max(last, issued or 0)},
     )
@@ -61,7 +61,7 @@ def update_member_details(spark: SparkSession, root: str, out: str | None = None
     updated = member_ops.update_member_details(
         read_table(spark, root, "members"), read_table(spark, root, "member_updates")
     )
-    snapshot = write_snapshot(spark, {"members": updated}, path=out, purpose="update-members")
+    snapshot = write_snapshot(spark, {"members": updated}, path=out, base=root, purpose="update-members")
     return read_table(spark, snapshot, "members")
 
 
@@ -76,7 +76,7 @@ def unsalted_password_members(spark: SparkSession, root: str) -> DataFrame:
 def dedupe_redelivered_loans(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The loans table with exact redeliveries collapsed, written as a new table."""
     snapshot = write_snapshot(
-        spark, {"loans": distinct_rows(read_table(spark, root, "loans"))}, path=out, purpose="dedupe-loans"
+        spark, {"loans": distinct_rows(read_table(spark, root, "loans"))}, path=out, base=root, purpose="dedupe-loans"
     )
     return read_table(spark, snapshot, "loans")
 
@@ -84,7 +84,7 @@ def dedupe_redelivered_loans(spark: SparkSession, root: str, out: str | None = N
 def record_returns(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Loans after applying the latest return-date change of each loan."""
     updated = returns.record_returns(read_table(spark, root, "loans"), read_table(spark, root, "loan_changes"))
-    snapshot = write_snapshot(spark, {"loans": updated}, path=out, purpose="record-returns")
+    snapshot = write_snapshot(spark, {"loans": updated}, path=out, base=root, purpose="record-returns")
     return read_table(spark, snapshot, "loans")
 
 
@@ -103,7 +103,7 @@ def release_returned_items(
         read_table(spark, root, "loan_changes"),
         cutoff,
     )
-    snapshot = write_snapshot(spark, {"catalogue": catalogue}, path=out, purpose="release-items")
+    snapshot = write_snapshot(spark, {"catalogue": catalogue}, path=out, base=root, purpose="release-items")
     return read_table(spark, snapshot, "catalogue")
 
 
@@ -138,7 +138,7 @@ def process_returns(
             "catalogue": returns.set_available(catalogue, released),
             "status_changes": returns.status_changes(catalogue, released),
         },
-        path=out,
+        path=out, base=root,
         purpose="process-returns",
     )
     return _read_back(spark, snapshot, "status_changes")
@@ -162,7 +162,7 @@ def replay_return_batches(
             "catalogue": returns.set_available(catalogue, released),
             "releases": released,
         },
-        path=out,
+        path=out, base=root,
         purpose="replay-returns",
     )
     return _read_back(spark, snapshot, "releases")
@@ -184,7 +184,7 @@ def archive_deleted_members(spark: SparkSession, root: str, out: str | None = No
     snapshot = write_snapshot(
         spark,
         {"archived_members": archived.unionByName(new_rows), "archive_additions": new_rows},
-        path=out,
+        path=out, base=root,
         purpose="archive-members",
     )
     return _read_back(spark, snapshot, "archive_additions")
@@ -210,7 +210,7 @@ def cascade_delete(spark: SparkSession, root: str, out: str | None = None) -> Da
             "fine_repayments": removal.surviving_fines(fines, loans, deleted),
             "removed_rows": removal.cascade_delete(loans, fines, deleted),
         },
-        path=out,
+        path=out, base=root,
         purpose="cascade-delete",
     )
     return _read_back(spark, snapshot, "removed_rows")
@@ -235,7 +235,7 @@ def restrict_delete(spark: SparkSession, root: str, out: str | None = None) -> D
                 "members": removal.delete_members(members, requests),
                 "archived_members": archived.unionByName(removal.archive_rows(deleted, archived)),
             },
-            path=out,
+            path=out, base=root,
             purpose="restrict-delete",
             high_water={"members": last_issued_key(spark, root, "members", members, "member_id")},
         )
@@ -285,7 +285,7 @@ def remove_members(spark: SparkSession, root: str, out: str | None = None) -> Da
             "fine_repayments": removal.surviving_fines(fines, loans, deleted),
             "removal_outcomes": outcome,
         },
-        path=out,
+        path=out, base=root,
         purpose="remove-members",
         # Keys of removed members are never issued again.
         high_water={"members": last_issued_key(spark, root, "members", members, "member_id")},
@@ -315,7 +315,7 @@ def replay_removal_requests(spark: SparkSession, root: str, out: str | None = No
             "fine_repayments": removal.surviving_fines(fines, loans, removals),
             "request_outcomes": outcomes,
         },
-        path=out,
+        path=out, base=root,
         purpose="replay-removals",
         high_water={"members": last_issued_key(spark, root, "members", members, "member_id")},
     )

@@ -17,9 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.session import new_work_dir
 from shelfmark.sources.fs import path_exists, read_text, remove_own, write_text
-from shelfmark.sources.tables import read_table, table_path
-
-MANIFEST = "_SNAPSHOT.json"
+from shelfmark.sources.tables import MANIFEST, read_table, snapshot_chain, table_path
 
 
 def write_snapshot(
@@ -29,6 +27,7 @@ def write_snapshot(
     purpose: str = "snapshot",
     high_water: Mapping[str, int | None] | None = None,
     extra: Mapping[str, object] | None = None,
+    base: str | None = None,
 ) -> str:
     """Write ``tables`` together under a new folder and return its path.
 
@@ -44,6 +43,8 @@ def write_snapshot(
         manifest = {
             "tables": sorted(tables),
             "high_water": dict(high_water or {}),
+            # Tables this snapshot does not hold are read from here.
+            "base": base.rstrip("/") if base else None,
             **dict(extra or {}),
         }
         write_text(spark, f"{target}/{MANIFEST}", json.dumps(manifest, sort_keys=True, default=str))
@@ -68,14 +69,17 @@ def read_snapshot_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def recorded_high_water(spark: SparkSession, path: str, table: str) -> int | None:
-    """The last key issued for ``table`` as recorded by the snapshot at ``path``, if any.
+    """The last key issued for ``table`` as recorded along the snapshots behind ``path``.
 
-    Raw extracts carry no record; callers then use the largest key present.
+    Marks only grow, so the largest recorded one counts.  Raw extracts carry
+    no record; callers then use the largest key present.
     """
-    if not is_snapshot(spark, path):
-        return None
-    value = read_manifest(spark, path).get("high_water", {}).get(table)
-    return int(value) if value is not None else None
+    marks = [
+        int(m["high_water"][table])
+        for _, m in snapshot_chain(spark, path)
+        if m and m.get("high_water", {}).get(table) is not None
+    ]
+    return max(marks) if marks else None
 
 
 def last_issued_key(spark: SparkSession, path: str, table: str, df: DataFrame, key: str) -> int:

@@ -381,6 +381,7 @@ def stream_removal_requests(
             },
             path=f"{state}/snapshots/batch={batch_id}-{uuid.uuid4().hex[:8]}",
             purpose="removal-requests",
+            base=root,
         )
         _commit(spark, state, batch_id, {"requests": batch_path, "snapshot": snapshot})
 

@@ -119,3 +119,20 @@ def test_keys_of_removed_members_are_not_issued_again(spark, library, scratch):
     assert reg.member_id == 6
     (key,) = changes.assign_identity(spark, after).collect()
     assert key.member_id == 6
+
+
+def test_jobs_chain_on_snapshots_without_copying(spark, library, scratch):
+    root = write_root(f"{scratch}/lib", library)
+    changes.update_member_details(spark, root, out=f"{scratch}/s1").collect()
+    changes.process_returns(spark, f"{scratch}/s1", out=f"{scratch}/s2").collect()
+    changes.remove_members(spark, f"{scratch}/s2", out=f"{scratch}/s3").collect()
+    (reg,) = changes.register_members(spark, f"{scratch}/s3", out=f"{scratch}/s4").collect()
+    # Each snapshot holds only its own tables; the rest come from the folders before it.
+    s4 = f"{scratch}/s4"
+    assert not (Path(s4) / "catalogue.parquet").exists()
+    assert read_table(spark, s4, "catalogue").filter("item_id = 6").count() == 1
+    assert read_table(spark, s4, "loans").filter("loan_id = 5").count() == 0
+    assert read_table(spark, s4, "loans").filter("loan_id = 3").count() == 1
+    assert {r.member_id for r in read_table(spark, s4, "members").collect()} == {1, 3, 4, 5, 6}
+    assert read_table(spark, s4, "members").filter("member_id = 3").first().last_name == "Cedarwood"
+    assert reg.member_id == 6
