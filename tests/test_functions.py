@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from helpers import frame, like
 from shelfmark.functions.crypto import password_digest
@@ -212,3 +213,16 @@ def test_shuffle_partitions_grow_with_input():
     assert shuffle_partitions_for(0) == 8
     assert shuffle_partitions_for(256 << 20) == 8
     assert shuffle_partitions_for(100 * (1 << 40)) == 409_600
+
+
+def test_digest_fixed_vectors(spark):
+    # Published test vectors: a made-up password with a salt in UTF-16LE, and a bare single-byte one.
+    salted = "e3ee988ca275b8469ba0ffa950601a38dd9765d3855f39f8f6f4341c211924fc154819fa1734f519bc37f87bdfa7adae6dffb7c1e4efa7c1b8a3d4cd0e129f90"
+    single = "393f4da6f5ad55309ab3bf8a60e826d23dfad7a194876535b4a17abf79f38296fc9be953d1e70578c56069aee6c12d5ea378f1402d5e351a014bccedfdb12baf"
+    df = spark.createDataFrame([("pässword-1", "0A1B2C3D-0000-4000-8000-00000000ABCD")], "p string, s string")
+    row = df.select(
+        password_digest("p", "s").alias("salted"),
+        password_digest(F.lit("password-1"), None, charset="ISO-8859-1").alias("single"),
+    ).first()
+    assert bytes(row.salted).hex() == salted
+    assert bytes(row.single).hex() == single
