@@ -146,3 +146,23 @@ def test_overdue_days_before_the_due_date_and_without_one(spark, library, scratc
     assert str(owed[1]) == "0.0000" and owed[2] is None
     assert assessed[1] == (None, None)
     assert read_table(spark, root, "loans").count() == 2
+
+
+def test_item_status_drift_names_each_disagreement(spark, library, scratch):
+    tables = dict(library)
+    # Item 9 gets a status outside the five states; item 7 (Available) gets a loan still out.
+    tables["catalogue"] = library["catalogue"].replace("Available", "In Repair  ", subset=["current_status"]).filter(
+        "item_id = 9"
+    ).unionByName(library["catalogue"].filter("item_id != 9"))
+    out_now = frame(spark, "loans", [{"loan_id": 11, "member_id": 1, "item_id": 7, "loan_date": D("2023-04-01"),
+                                      "due_date": D("2023-04-20")}])
+    tables["loans"] = library["loans"].unionByName(out_now)
+    root = write_root(f"{scratch}/lib", tables)
+    got = {r.item_id: (r.issue, r.open_loans) for r in report_jobs.item_status_drift(spark, root, as_of=AS_OF).collect()}
+    assert got == {
+        2: ("lent_without_open_loan", 0),
+        4: ("late_not_marked_overdue", 1),
+        6: ("late_not_marked_overdue", 1),
+        7: ("open_loan_on_shelf", 1),
+        9: ("unknown_status", 0),
+    }
