@@ -341,16 +341,25 @@ def current_members(spark: SparkSession, root: str, state_dir: str) -> DataFrame
     return base.unionByName(spark.read.parquet(*[d["members"] for d in done]).select(*MEMBERS.names))
 
 
+def _request_time(row) -> list | None:
+    """A request's place in time order, as stored in a commit manifest."""
+    if row is None or row[0] is None:
+        return None
+    return [row[0].isoformat(timespec="microseconds"), int(row[1])]
+
+
 def stream_removal_requests(
     spark: SparkSession, root: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Process removal requests as they arrive, equal to replaying them in time order.
 
-    Requests may arrive out of time order, and an early request changes what
-    later ones see, so each micro-batch adds its requests to the staged set
-    and re-derives the outcomes of all staged requests (the set-wise replay),
-    then writes the four tables as a new snapshot.  The cost of a batch grows
-    with the staged requests, not with the loans.
+    A request depends only on the requests before it in (requested_at,
+    request_id) order.  When a micro-batch holds only requests after every
+    staged one (the usual case), the outcomes so far stand, and the batch is
+    replayed on the tables the previous batch left: its cost follows the
+    batch.  When a batch reaches back in time, the outcomes of all staged
+    requests are derived again from the original tables, then the four
+    tables are written as a new snapshot either way.
     """
     state = _state(spark, state_dir, "removal-requests")
     members_df = read_table(spark, root, "members")
@@ -364,26 +373,45 @@ def stream_removal_requests(
             return
         batch_path = f"{state}/requests/batch={batch_id}"
         batch.write.mode("overwrite").parquet(batch_path)
-        staged = spark.read.parquet(*([d["requests"] for d in done] + [batch_path]))
-        outcomes, removals = removal.replay_removal_requests(members_df, staged, archived)
-        gone = members_df.join(removals, "member_id", "inner")
+        arrived = spark.read.parquet(batch_path)
+        order = F.struct("requested_at", "request_id")
+        bounds = arrived.agg(F.min(order).alias("first"), F.max(order).alias("last")).first()
+        first, last = _request_time(bounds["first"]), _request_time(bounds["last"])
+        previous = done[-1] if done else None
+        in_order = previous is not None and previous.get("last") is not None and first is not None
+        in_order = in_order and first > previous["last"]
+        if in_order:
+            # Everything staged comes first: replay the batch on the tables it left.
+            before = previous["snapshot"]
+            members_now = read_table(spark, before, "members")
+            archived_now = read_table(spark, before, "archived_members")
+            loans_now = read_table(spark, before, "loans")
+            fines_now = read_table(spark, before, "fine_repayments")
+            new_outcomes, removals = removal.replay_removal_requests(members_now, arrived, archived_now)
+            outcomes = spark.read.parquet(f"{before}/request_outcomes.parquet").unionByName(new_outcomes)
+        else:
+            members_now, archived_now, loans_now, fines_now = members_df, archived, loans, fine_rows
+            staged = spark.read.parquet(*([d["requests"] for d in done] + [batch_path]))
+            outcomes, removals = removal.replay_removal_requests(members_now, staged, archived_now)
+        gone = members_now.join(removals, "member_id", "inner")
         new_archive = removal.archive_rows_keyed(
-            gone, archived, ("requested_at", "request_id", "old_member_id"), high_water(archived, "member_id")
+            gone, archived_now, ("requested_at", "request_id", "old_member_id"), high_water(archived_now, "member_id")
         ).drop("old_member_id")
         snapshot = write_snapshot(
             spark,
             {
-                "members": members_df.join(removals.select("member_id"), "member_id", "left_anti"),
-                "archived_members": archived.unionByName(new_archive),
-                "loans": removal.surviving_loans(loans, removals),
-                "fine_repayments": removal.surviving_fines(fine_rows, loans, removals),
+                "members": members_now.join(removals.select("member_id"), "member_id", "left_anti"),
+                "archived_members": archived_now.unionByName(new_archive),
+                "loans": removal.surviving_loans(loans_now, removals),
+                "fine_repayments": removal.surviving_fines(fines_now, loans_now, removals),
                 "request_outcomes": outcomes,
             },
             path=f"{state}/snapshots/batch={batch_id}-{uuid.uuid4().hex[:8]}",
             purpose="removal-requests",
             base=root,
         )
-        _commit(spark, state, batch_id, {"requests": batch_path, "snapshot": snapshot})
+        latest = max([t for t in (last, previous.get("last") if previous else None) if t is not None], default=None)
+        _commit(spark, state, batch_id, {"requests": batch_path, "snapshot": snapshot, "last": latest})
 
     source = stream_table(spark, root, "removal_requests", max_files_per_trigger)
     _run_batches(source, state, "removals", apply)

@@ -121,3 +121,19 @@ def test_stream_register_members_keeps_keys_and_salts_across_restart(spark, data
     registered = feeds.current_members(spark, root, state)
     accepted = sum(1 for r in final.values() if r.rejected_rule is None)
     assert registered.count() == read_table(spark, source, "members").count() + accepted
+
+
+def test_stream_removal_requests_in_time_order_equals_batch(spark, data_root, scratch):
+    # Requests arrive in time order, so later batches are replayed on the tables the earlier ones left.
+    source = f"{data_root}/sf0.001"
+    root, state = f"{scratch}/tables", f"{scratch}/state"
+    requests = read_table(spark, source, "removal_requests")
+    middle = requests.orderBy("requested_at", "request_id").collect()[requests.count() // 2]
+    first_part = (F.col("requested_at") < F.lit(middle.requested_at)) | (
+        (F.col("requested_at") == F.lit(middle.requested_at)) & (F.col("request_id") < F.lit(middle.request_id))
+    )
+    arrive_rest = stage(spark, source, root, "removal_requests", first_part)
+    feeds.stream_removal_requests(spark, root, state_dir=state).collect()
+    arrive_rest()
+    final = rows(feeds.stream_removal_requests(spark, root, state_dir=state).collect())
+    assert final == rows(changes.replay_removal_requests(spark, source).collect())
