@@ -12,7 +12,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm import decontamination, packing, pseudonyms, simhash, token_store, topk, warc
+from shelfmark.llm import decontamination, language, packing, pseudonyms, simhash, token_store, topk, warc
 from shelfmark.llm.storage import stored
 from shelfmark.session import new_work_dir
 
@@ -22,13 +22,16 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Where each piece of each of ``docs`` lies in sequences of 4096 tokens."""
+    pieces = packing.encode_pieces(docs, tokenizer_file()).withColumn("ids_crc32", F.crc32("token_ids"))
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    return packing.pack_pieces(pieces.select(*columns)).select(*columns, "sequence_id", "offset")
+
+
 def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 4096 tokens."""
-    docs = spark.read.parquet(f"{root}/documents.parquet")
-    pieces = packing.encode_pieces(docs, tokenizer_file())
-    return packing.pack_pieces(pieces.withColumn("token_ids", F.crc32("token_ids"))).select(
-        "doc_id", "piece", "start", "length", F.col("token_ids").alias("ids_crc32"), "sequence_id", "offset"
-    )
+    """All documents, packed."""
+    return packed(spark.read.parquet(f"{root}/documents.parquet"))
 
 
 def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -89,3 +92,15 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     archives = warc.write_archives(pages, new_work_dir(spark, "monolithic"))
     index = warc.normalise(archives, new_work_dir(spark, "normalised"))
     return warc.read_records(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each page, from its text, its markup and its address."""
+    model = language.train(spark.read.parquet(f"{root}/documents.parquet"))
+    pages = spark.read.parquet(f"{root}/pages.parquet").select(
+        F.col("page_id").alias("key"),
+        F.col("html").alias("text"),
+        language.declared_language("html"),
+        *language.address_parts("url"),
+    )
+    return language.identify(pages, model, is_html=True).withColumnRenamed("key", "page_id")
