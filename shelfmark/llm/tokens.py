@@ -16,7 +16,7 @@ from functools import cache
 import numpy as np
 
 # Words one worker remembers; beyond that it forgets them all and starts again.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 900_000
 
 
 def id_dtype(vocabulary_size: int) -> np.dtype:
@@ -52,7 +52,8 @@ class WordIds(dict):
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         if self.plain and word[-1:] in (".", ",") and word[:-1].isalpha():
-            return self[word[:-1]] + self[word[-1]]
+            found = self[word] = self[word[:-1]] + self[word[-1]]
+            return found
         plain = self.plain and word.isalpha() and max(word) <= "ÿ"
         ids = self._plain_ids(word) if plain else self._whole_ids(word)
         found = self[word] = np.array(ids, self.dtype).tobytes()
