@@ -58,7 +58,7 @@ def count_tokens(
         "file",
         "ends",
         F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)).alias("documents"),
-        F.coalesce(F.max(F.element_at("ends", -1)).over(earlier) + 1, F.lit(0)).alias("open"),
+        F.coalesce(F.max(F.array_max("ends")).over(earlier) + 1, F.lit(0)).alias("open"),
     )
     closed = scanned.select("file", "documents", "open", "ends", F.posexplode("ends").alias("nth", "end")).select(
         "file",
@@ -70,7 +70,7 @@ def count_tokens(
         found.groupBy("file")
         .agg(
             F.sum(F.size("ends")).alias("document"),
-            F.coalesce(F.max(F.element_at("ends", -1)) + 1, F.lit(0)).alias("start"),
+            F.coalesce(F.max(F.array_max("ends")) + 1, F.lit(0)).alias("start"),
             F.max("n").alias("end"),
         )
         .filter("start < end")
