@@ -155,7 +155,8 @@ def identify(rows: DataFrame, model: TextModel, is_html: bool = False) -> DataFr
     domains = votes(hosts.withColumnRenamed("host_votes", "votes"), levels[:2], "domain_votes")
     suffixes = votes(domains.withColumnRenamed("domain_votes", "votes"), levels[:1], "suffix_votes")
     total = votes(suffixes.withColumnRenamed("suffix_votes", "votes"), [], "all_votes").first()[0]
-    places = hosts.join(domains, levels[:2]).join(suffixes, levels[:1])
+    # Stored, so that the rows of a very large host can be joined by many tasks.
+    places = stored(hosts.join(domains, levels[:2]).join(suffixes, levels[:1]), "places")
     declared = votes(
         scored.filter("declared is not null").withColumn("votes", one), ["declared"], "declared_votes"
     )
