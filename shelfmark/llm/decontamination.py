@@ -1,6 +1,6 @@
 """Benchmark passages in training texts, found in a positional inverted index.
 
-The index is cut into segments of some hundred thousand words, each a row with the
+The index is cut into segments of a hundred thousand words or so, each a row with the
 posting lists (all positions of each word) of its documents.  A window of
 benchmark words is looked up from its rarest word: every position of that word
 is a candidate start, and the lists of the other words, each moved back by its
@@ -24,7 +24,7 @@ from shelfmark.llm.storage import stored
 
 WINDOW_WORDS = 10
 SLOP = 2  # places by which a word of a proximity match may be off
-SEGMENT_WORDS = 1 << 19
+SEGMENT_WORDS = 1 << 17
 # Benchmark words sent to the executors at a time; more are searched in further passes.
 BLOCK_WORDS = 1 << 17
 # Unused positions between documents, so that no match runs from one into the next.
@@ -170,7 +170,7 @@ def _searcher(vocabulary: list[bytes], texts: list[tuple[str, np.ndarray]], wind
             by_width[width].append((views, np.full(len(views), number)))
         sets = [tuple(map(np.concatenate, zip(*parts))) for parts in by_width.values()]
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(at, 1).to_pylist()[0] for at in range(batch.num_rows)):
                 segment = Segment(row)
                 if not len(segment.positions):
                     continue
