@@ -1,12 +1,9 @@
 """Predictive jobs over the loan history: late returns, unpaid fines, demand.
 
-Features are built with DataFrame joins and aggregations (history per member
-and per item, aggregated map-side before joining), and the classifiers are
-Spark ML gradient-boosted trees, trained and applied on the executors.  Only
-information available at the time of prediction is used: member and item
-histories come from the training period alone, and a training row's history
-is computed out of fold (from the other folds of the training rows), so no
-row sees its own answer.
+Features are built with DataFrame joins, and the classifiers are Spark ML
+gradient-boosted trees, trained and applied on the executors.  Only what is
+known at the time of prediction is used: no feature depends on the return dates
+or repayments of any other loan.
 
 The demand forecast aggregates loans to (item type, week) first: that
 series is bounded by the calendar, not by the number of loans, and each item
@@ -31,64 +28,18 @@ from shelfmark.operators.dedupe import distinct_loans
 from shelfmark.session import checkpoint_root
 
 DEFAULT_SPLIT = "2024-01-01"
-# Weight of the overall rate when smoothing a member's own rate.
-PRIOR_WEIGHT = 10.0
+# Labelled rows a classifier is fitted to, about; all rows are scored.
+TRAINING_ROWS = 2_000_000
 
 
 def _years(later: Column, earlier: Column) -> Column:
     return F.datediff(later, earlier) / F.lit(365.25)
 
 
-FOLDS = 5
-
-
-def _fold(key: str) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(FOLDS)).cast("int")
-
-
-class TargetRate:
-    """Smoothed rate of a 0/1 label per key, learned on training rows.
-
-    Training rows get an out-of-fold rate (rows are split into folds by a
-    hash of ``row_key``; a row's rate uses only the other folds), so no
-    training row sees its own label.  Rows to score get the rate over all
-    training rows.  Sums are aggregated per (key, fold), map-side, so a key
-    holding a large share of the rows never gathers in one task.
-    """
-
-    def __init__(self, train: DataFrame, key: str, label: str, row_key: str, prefix: str) -> None:
-        self.key, self.row_key, self.prefix = key, row_key, prefix
-        checkpoint_root(train.sparkSession)
-        self.overall = float(train.agg(F.avg(label)).first()[0] or 0.0)
-        per_fold = train.withColumn("_fold", _fold(row_key)).groupBy(key, "_fold").agg(
-            F.sum(label).alias("_pos"), F.count(F.lit(1)).alias("_n")
-        )
-        self.per_fold = per_fold.checkpoint(eager=True)
-        self.totals = self.per_fold.groupBy(key).agg(F.sum("_pos").alias("_tpos"), F.sum("_n").alias("_tn"))
-
-    def _rate(self, pos: Column, n: Column) -> Column:
-        return (pos + F.lit(self.overall * PRIOR_WEIGHT)) / (n + F.lit(PRIOR_WEIGHT))
-
-    def for_training(self, rows: DataFrame) -> DataFrame:
-        own = self.per_fold.select(self.key, "_fold", F.col("_pos").alias("_fpos"), F.col("_n").alias("_fn"))
-        joined = (
-            rows.withColumn("_fold", _fold(self.row_key))
-            .join(self.totals, self.key, "left")
-            .join(own, [self.key, "_fold"], "left")
-        )
-        pos = F.coalesce(F.col("_tpos"), F.lit(0)) - F.coalesce(F.col("_fpos"), F.lit(0))
-        n = F.coalesce(F.col("_tn"), F.lit(0)) - F.coalesce(F.col("_fn"), F.lit(0))
-        return joined.withColumn(f"{self.prefix}_rate", self._rate(pos.cast("double"), n.cast("double"))).withColumn(
-            f"{self.prefix}_count", n.cast("double")
-        ).drop("_fold", "_tpos", "_tn", "_fpos", "_fn")
-
-    def for_scoring(self, rows: DataFrame) -> DataFrame:
-        joined = rows.join(self.totals, self.key, "left")
-        pos = F.coalesce(F.col("_tpos"), F.lit(0)).cast("double")
-        n = F.coalesce(F.col("_tn"), F.lit(0)).cast("double")
-        return joined.withColumn(f"{self.prefix}_rate", self._rate(pos, n)).withColumn(
-            f"{self.prefix}_count", n
-        ).drop("_tpos", "_tn")
+def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """About ``limit`` of ``rows`` at most, chosen by a hash of ``key``."""
+    share = min(1.0, limit / max(1, rows.count()))
+    return rows if share == 1.0 else rows.filter(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(share * (1 << 30)))
 
 
 def _member_item_features(rows: DataFrame, members: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -130,14 +81,19 @@ def _fit_and_score(train: DataFrame, score: DataFrame, numeric: list[str], label
 
 
 def late_return_model(
-    loans: DataFrame, members: DataFrame, catalogue: DataFrame, split: str = DEFAULT_SPLIT, seed: int = 7
+    loans: DataFrame,
+    members: DataFrame,
+    catalogue: DataFrame,
+    split: str = DEFAULT_SPLIT,
+    seed: int = 7,
+    training_rows: int = TRAINING_ROWS,
 ) -> DataFrame:
     """Probability that a loan comes back late, for loans of ``split``'s year on or open loans.
 
     Trained on returned loans taken out before ``split``; label: returned
     after the due date.  Features are known at checkout: loan period, dates,
-    member age and tenure, item type and age, the member's and the item's
-    late rate in the training period and their numbers of training loans.
+    member age and tenure, item type and age.  About ``training_rows`` loans at
+    most are used for the fit.
     """
     checkpoint_root(loans.sparkSession)
     cut = dt.date.fromisoformat(split)
@@ -147,23 +103,15 @@ def late_return_model(
         "late", (F.col("return_date") > F.col("due_date")).cast("double")
     ).checkpoint(eager=True)
     train_rows = base.filter(F.col("return_date").isNotNull() & (F.col("loan_date") < F.lit(cut)))
-    by_member = TargetRate(train_rows, "member_id", "late", "loan_id", "member")
-    by_item = TargetRate(train_rows, "item_id", "late", "loan_id", "item")
     target = base.filter(
         ((F.col("loan_date") >= F.lit(cut)) & (F.col("loan_date") < F.lit(end))) | F.col("return_date").isNull()
     )
 
-    def features(rows: DataFrame, training: bool) -> DataFrame:
-        enriched = _member_item_features(rows, members, catalogue)
-        if training:
-            return by_item.for_training(by_member.for_training(enriched))
-        return by_item.for_scoring(by_member.for_scoring(enriched))
-
-    numeric = [
-        "period", "age", "tenure", "ended", "month", "weekday", "item_age",
-        "member_rate", "member_count", "item_rate", "item_count",
-    ]
-    scored = _fit_and_score(features(train_rows, True), features(target, False), numeric, "late", "late_probability", seed)
+    train = _member_item_features(bounded_sample(train_rows, "loan_id", training_rows), members, catalogue)
+    numeric = ["period", "age", "tenure", "ended", "month", "weekday", "item_age"]
+    scored = _fit_and_score(
+        train, _member_item_features(target, members, catalogue), numeric, "late", "late_probability", seed
+    )
     return scored.select("loan_id", F.col("late_probability").cast("double"))
 
 
@@ -174,13 +122,14 @@ def fine_nonpayment_model(
     catalogue: DataFrame,
     split: str = DEFAULT_SPLIT,
     seed: int = 7,
+    training_rows: int = TRAINING_ROWS,
 ) -> DataFrame:
     """Probability that a fine stays unpaid, for fines of loans due on or after ``split``.
 
     Trained on fines of loans due before ``split``; label: nothing repaid.
     Features: amount owed, whether and how late the loan came back, loan
-    period, member and item attributes, and the member's unpaid rate in the
-    training period.  Repayment columns are never used.
+    period, member and item attributes.  Repayment columns are never used.
+    About ``training_rows`` fines at most are used for the fit.
     """
     checkpoint_root(loans.sparkSession)
     cut = dt.date.fromisoformat(split)
@@ -191,22 +140,19 @@ def fine_nonpayment_model(
         .checkpoint(eager=True)
     )
     train_rows = rows.filter(F.col("due_date") < F.lit(cut))
-    by_member = TargetRate(train_rows, "member_id", "unpaid", "fine_id", "member")
     target = rows.filter(F.col("due_date") >= F.lit(cut))
 
-    def features(part: DataFrame, training: bool) -> DataFrame:
-        enriched = (
+    def features(part: DataFrame) -> DataFrame:
+        return (
             _member_item_features(part, members, catalogue)
             .withColumn("owed", F.col("fine_owed").cast("double"))
             .withColumn("open", F.col("return_date").isNull().cast("double"))
             .withColumn("days_late", F.datediff("return_date", "due_date").cast("double"))
         )
-        return by_member.for_training(enriched) if training else by_member.for_scoring(enriched)
 
-    numeric = [
-        "owed", "open", "days_late", "period", "age", "tenure", "ended", "item_age", "member_rate", "member_count",
-    ]
-    scored = _fit_and_score(features(train_rows, True), features(target, False), numeric, "unpaid", "unpaid_probability", seed)
+    numeric = ["owed", "open", "days_late", "period", "age", "tenure", "ended", "item_age"]
+    train = features(bounded_sample(train_rows, "fine_id", training_rows))
+    scored = _fit_and_score(train, features(target), numeric, "unpaid", "unpaid_probability", seed)
     return scored.select("fine_id", F.col("unpaid_probability").cast("double"))
 
 
@@ -250,11 +196,9 @@ def _fit_series(horizon: int):
                 [np.ones_like(t), t, t * t, np.sin(angle), np.cos(angle), np.sin(2 * angle), np.cos(2 * angle)]
             )
 
-        # Fit on the recent two years, weighted towards the latest weeks.
-        recent = all_weeks >= max(0, last - 104)
-        t_fit = all_weeks[recent]
-        weights = np.sqrt(np.exp((t_fit - last) / 52.0))
-        coef, *_ = np.linalg.lstsq(design(t_fit) * weights[:, None], counts[recent] * weights, rcond=None)
+        # Every week counts, the latest ones most.
+        weights = np.sqrt(np.exp((all_weeks - last) / 52.0))
+        coef, *_ = np.linalg.lstsq(design(all_weeks) * weights[:, None], counts * weights, rcond=None)
         future = np.arange(last + 1, last + 1 + horizon)
         forecast = np.clip(design(future) @ coef, 0, None)
         return pd.DataFrame(
@@ -272,7 +216,7 @@ def item_demand_forecast(loans: DataFrame, catalogue: DataFrame, horizon: int =
     """Forecast weekly loans per item type for the ``horizon`` weeks after the data.
 
     Each type's weekly series gets a quadratic trend and yearly seasonality
-    (two harmonics), fitted by weighted least squares on its last two years.
+    (two harmonics), fitted by least squares to all its weeks, recent ones weighted most.
     """
     weekly = weekly_loans_by_type(loans, catalogue)
     # One row: the last complete week of the whole data, shared by every series.
