@@ -7,6 +7,8 @@ as one expression so every job (and every check) uses the same comparison.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,10 +35,20 @@ def cut(col: Column | str, width: int) -> Column:
     """Cut text to ``width`` UTF-16 code units, as a narrower parameter does."""
     c = F.col(col) if isinstance(col, str) else col
     head = F.substring(c, 1, width)
-    # Characters outside the basic plane take two units; dropping as many
-    # characters as there are surplus units always fits the width.
-    surplus = utf16_length(head) - F.lit(width)
-    return F.when(surplus > 0, F.substring(c, F.lit(1), F.lit(width) - surplus)).otherwise(head)
+
+    def add(kept: Column, character: Column) -> Column:
+        units = kept["units"] + utf16_length(character)
+        fits = units <= width
+        # Nothing follows a character that didn't fit.
+        return F.struct(
+            F.when(fits, F.concat(kept["text"], character)).otherwise(kept["text"]).alias("text"),
+            F.when(fits, units).otherwise(width + 1).alias("units"),
+        )
+
+    # Characters outside the basic plane take two units; few texts have any.
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("units"))
+    fitted = F.aggregate(F.split(head, ""), start, add)["text"]
+    return F.when(utf16_length(head) > width, fitted).otherwise(head)
 
 
 def email_shape_ok(col: Column | str) -> Column:
@@ -87,17 +99,13 @@ def like_to_regex(pattern: str) -> str:
 
 
 def _bracket_class(members: str, negate: bool) -> str:
-    parts: list[str] = []
-    j = 0
-    while j < len(members):
-        ch = members[j]
-        if j + 2 < len(members) and members[j + 1] == "-":
-            parts.append(f"{_escape_literal(ch)}-{_escape_literal(members[j + 2])}")
-            j += 3
-        else:
-            parts.append(_escape_literal(ch))
-            j += 1
-    return "[" + ("^" if negate else "") + "".join(parts) + "]"
+    # Letters match in any case, so ranges are compared in lower case; one that
+    # runs backwards holds nothing.
+    parts = [part for part in re.findall(r"(?s).-.|.", members.lower()) if len(part) == 1 or part[0] <= part[2]]
+    if not parts:
+        return "." if negate else "(?!)"
+    escaped = "".join("-".join(_escape_literal(end) for end in part[::2]) for part in parts)
+    return "[" + ("^" if negate else "") + escaped + "]"
 
 
 def like_matches(col: Column | str, pattern: str | None, width: int | None = SEARCH_PATTERN_WIDTH) -> Column:

@@ -25,15 +25,21 @@ from shelfmark.sources.tables import read_tables
 
 # LIKE pattern to Java regex, in SQL: tokens are bracket classes or single
 # characters; '%' and '_' become wildcards, classes keep ranges and '^',
-# every other character is quoted.
-LIKE_REGEX_SQL = r"""
+# every other character is quoted.  A range that runs backwards holds nothing.
+_CLASS_MEMBERS_SQL = r"""nullif(regexp_replace(array_join(filter(
+                regexp_extract_all(lower({members}), '(?s).-.|.', 0),
+                m -> length(m) = 1 OR substr(m, 1, 1) <= substr(m, 3, 1)), ''), '([\\\\\\[&])', '\\\\$1'), '')"""
+
+LIKE_REGEX_SQL = rf"""
 CREATE OR REPLACE TEMPORARY FUNCTION like_regex(pattern STRING) RETURNS STRING
 RETURN concat('(?s)(?iu)', array_join(transform(
   regexp_extract_all(left(pattern, 20), '(?s)\\[(\\^[^\\]]+|[^\\^\\]][^\\]]*)\\]|.', 0),
   t -> CASE WHEN t = '%' THEN '.*?'
             WHEN t = '_' THEN '.'
+            WHEN length(t) > 1 AND substr(t, 2, 1) = '^'
+              THEN coalesce('[^' || {_CLASS_MEMBERS_SQL.format(members="substr(t, 3, length(t) - 3)")} || ']', '.')
             WHEN length(t) > 1
-              THEN concat('[', regexp_replace(substr(t, 2, length(t) - 2), '([\\\\\\[&])', '\\\\$1'), ']')
+              THEN coalesce('[' || {_CLASS_MEMBERS_SQL.format(members="substr(t, 2, length(t) - 2)")} || ']', '(?!)')
             ELSE concat('\\Q', t, '\\E') END), ''))
 """
 
