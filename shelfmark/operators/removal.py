@@ -35,7 +35,7 @@ def request_matches(members: DataFrame, requests: DataFrame, *request_cols: str)
     id_hits = by_id.join(members.select("member_id"), "member_id", "inner")
     names = requests.filter(F.col("last_name").isNotNull()).select(
         *request_cols, collation_key("last_name").alias("_name")
-    )
+    ).distinct()  # many requests may name one name, and many members bear it
     keyed = members.select("member_id", collation_key("last_name").alias("_name"))
     name_hits = names.join(keyed, "_name", "inner").drop("_name")
     return id_hits.select(*request_cols, "member_id").unionByName(name_hits.select(*request_cols, "member_id"))
@@ -83,12 +83,20 @@ def archive_conflicts(deleted: DataFrame, archived: DataFrame) -> DataFrame:
     ``archived`` when the e-mail is already in the archive, else ``batch``
     when a deleted member with a smaller id has the same e-mail.
     """
-    keyed = deleted.select("member_id", "email_address", email_token("email_address").alias("_email"))
-    in_archive = (
-        archived.select(email_token("email_address").alias("_email")).distinct().withColumn("_archived", F.lit(True))
+    keyed = deleted.select("member_id", "email_address", collation_key("email_address").alias("_email"))
+    # Members without an e-mail share one value: a single row says all about it.
+    none = F.col("_email").isNull()
+    empty = (
+        archived.agg(F.coalesce(F.max(F.col("email_address").isNull()), F.lit(False)).alias("_archived"))
+        .crossJoin(F.broadcast(keyed.filter(none).agg(F.min("member_id").alias("_first"))))
+    )
+    without = keyed.filter(none).crossJoin(F.broadcast(empty))
+    keyed = keyed.filter(~none)
+    in_archive = archived.select(collation_key("email_address").alias("_email")).distinct().withColumn(
+        "_archived", F.lit(True)
     )
     first = keyed.groupBy("_email").agg(F.min("member_id").alias("_first"))
-    tagged = keyed.join(in_archive, "_email", "left").join(first, "_email", "left")
+    tagged = keyed.join(in_archive, "_email", "left").join(first, "_email", "left").unionByName(without)
     reason = F.when(F.col("_archived"), F.lit("archived")).when(
         F.col("member_id") > F.col("_first"), F.lit("batch")
     )

@@ -32,7 +32,7 @@ from shelfmark.operators.identity import high_water
 from shelfmark.schema import ARCHIVED_COLUMNS, LOANS, MEMBERS
 from shelfmark.session import new_work_dir
 from shelfmark.sources.fs import list_names, read_text, write_text
-from shelfmark.sources.snapshot import write_snapshot
+from shelfmark.sources.snapshot import last_issued_key, write_snapshot
 from shelfmark.sources.tables import read_table, stream_table
 
 BatchFn = Callable[[DataFrame, int], None]
@@ -202,12 +202,14 @@ def stream_validate_loans(
     )
 
     def split(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # one pass over the source and its state for both outputs
         batch.filter(F.size("_broken") == 0).drop("_broken").write.mode("overwrite").parquet(
             f"{state}/clean/batch={batch_id}"
         )
         batch.filter(F.size("_broken") > 0).select("loan_id", F.inline("_broken")).write.mode("overwrite").parquet(
             f"{state}/quarantine/batch={batch_id}"
         )
+        batch.unpersist()
 
     _run_batches(tagged, state, "validate", split)
     quarantine = _read_batches(spark, f"{state}/quarantine", "loan_id long, rule string, column_name string")
@@ -223,33 +225,29 @@ def stream_release_items(
 ) -> DataFrame:
     """Release items from the live return-date feed, one event per update.
 
-    The static side is the set of items whose status may be released and
-    that have a loan returned after the cutoff in the updated loans; each
-    correcting event (old and new dates both set and different) for such an
-    item releases it.  Released items are kept as stream state, so the status
-    table never receives an item twice, also across restarts.
+    Each correcting event (old and new dates both set and different) marks its
+    item, and marked items are kept across restarts.  Which of them are released
+    is decided when the result is read: their status may change and, with all changes so far,
+    one of their loans was returned after the cutoff.  A correction that arrives
+    before that loan's return therefore still counts.
     """
     state = _state(spark, state_dir, "release-items")
-    loans = read_table(spark, root, "loans")
-    catalogue = read_table(spark, root, "catalogue")
-    changes = read_table(spark, root, "loan_changes")
-    updated = returns.record_returns(loans, changes)
-    recent = updated.filter(F.col("return_date") > F.lit(parse_date(cutoff))).select("item_id").distinct()
-    eligible = catalogue.filter(returns.releasable_status()).select("item_id").join(recent, "item_id", "left_semi")
     events = stream_table(spark, root, "loan_changes", max_files_per_trigger)
     correcting = events.filter(
         F.col("old_return_date").isNotNull()
         & F.col("new_return_date").isNotNull()
         & (F.col("old_return_date") != F.col("new_return_date"))
     )
-    released = (
-        correcting.select("item_id")
-        .join(eligible, "item_id", "left_semi")
-        .dropDuplicates(["item_id"])
+    _run_sink(correcting.select("item_id").dropDuplicates(["item_id"]), state, "corrected")
+    updated = returns.record_returns(read_table(spark, root, "loans"), read_table(spark, root, "loan_changes"))
+    recent = updated.filter(F.col("return_date") > F.lit(parse_date(cutoff))).select("item_id")
+    releasable = read_table(spark, root, "catalogue").filter(returns.releasable_status()).select("item_id")
+    return (
+        spark.read.parquet(f"{state}/corrected")
+        .join(releasable, "item_id", "left_semi")
+        .join(recent, "item_id", "left_semi")
         .withColumn("current_status", F.lit(returns.AVAILABLE))
     )
-    _run_sink(released, state, "released")
-    return spark.read.parquet(f"{state}/released")
 
 
 def stream_archive_members(
@@ -267,6 +265,7 @@ def stream_archive_members(
     by_name = (
         requests.filter(F.col("last_name").isNotNull())
         .select(collation_key("last_name").alias("_name"))
+        .dropDuplicates(["_name"])
         .join(people.withColumn("_name", collation_key("last_name")), "_name")
         .drop("_name")
     )
@@ -306,7 +305,7 @@ def stream_register_members(
     """
     state = _state(spark, state_dir, "register-members")
     base = read_table(spark, root, "members")
-    base_high = high_water(base, "member_id")
+    base_high = last_issued_key(spark, root, "members", base, "member_id")
 
     def register(batch: DataFrame, batch_id: int) -> None:
         done = _committed(spark, state)
