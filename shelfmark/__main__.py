@@ -67,7 +67,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.state and "state_dir" in params:
         kwargs["state_dir"] = args.state
 
-    spark = build_session(app_name=f"shelfmark-{args.job}")
+    spark = build_session(app_name=f"shelfmark-{args.job}", root=args.root)
     result = fn(spark, args.root, **kwargs)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

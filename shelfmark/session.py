@@ -50,14 +50,32 @@ def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 256 << 20, m
     return max(minimum, -(-int(input_bytes) // int(partition_bytes)))
 
 
-def build_session(master: str | None = None, app_name: str = "shelfmark", **conf: str) -> SparkSession:
-    """Create or get a session with the recommended settings (plus ``conf``)."""
+def size_shuffles(spark: SparkSession, root: str) -> int:
+    """Set the session's shuffle partitions by the size of the tables under ``root``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    partitions = shuffle_partitions_for(files.getContentSummary(path).getLength())
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return partitions
+
+
+def build_session(
+    master: str | None = None, app_name: str = "shelfmark", root: str | None = None, **conf: str
+) -> SparkSession:
+    """Create or get a session with the recommended settings (plus ``conf``).
+
+    With ``root``, the folder of the tables that jobs will read, shuffles get
+    partitions in proportion to its size.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if root:
+        size_shuffles(spark, root)
+    return spark
 
 
 def _is_local(spark: SparkSession) -> bool:
