@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from shelfmark.functions.dates import AsOf, days_late
 from shelfmark.functions.money import DEFAULT_RATE, money, times_rate
 from shelfmark.operators.dedupe import distinct_loans
-from shelfmark.schema import LOANS
+from shelfmark.operators.identity import dense_number
+from shelfmark.schema import FINE_REPAYMENTS, LOANS
 
 
 def overdue_days_col(due: Column | str, as_of: AsOf) -> Column:
@@ -102,6 +103,20 @@ def overdue_open_loans(loans: DataFrame, as_of=None, rate: Decimal | str | None
     )
 
 
+def missing_fines(
+    loans: DataFrame, fines: DataFrame, last_key: int, rate: Decimal | str | None = DEFAULT_RATE
+) -> DataFrame:
+    """New fines rows for loans returned late that no fine names, keyed after ``last_key`` in loan order."""
+    late = loans.select("loan_id", "due_date", "return_date").filter(F.col("return_date") > F.col("due_date"))
+    unfined = distinct_loans(late).join(fines.select("loan_id"), "loan_id", "left_anti")
+    owed = times_rate(days_late("return_date", "due_date"), rate)
+    rows = dense_number(unfined.select("loan_id", owed.alias("fine_owed")), ["loan_id"], last_key, "fine_id")
+    rows = rows.withColumn("outstanding_balance", F.col("fine_owed"))
+    empty = [c for c in FINE_REPAYMENTS.names if c not in rows.columns]
+    rows = rows.withColumns({c: F.lit(None).cast(FINE_REPAYMENTS[c].dataType) for c in empty})
+    return rows.select(*[F.col(c).cast(FINE_REPAYMENTS[c].dataType) for c in FINE_REPAYMENTS.names])
+
+
 def repayment_balance(fines: DataFrame, as_of=None) -> DataFrame:
     """Outstanding balance per fine row, and payment time stamped where missing."""
     a = AsOf.parse(as_of)
@@ -122,6 +137,15 @@ def repayment_balance(fines: DataFrame, as_of=None) -> DataFrame:
     )
 
 
+ISSUE_MISSING_FINES_SQL = """
+SELECT (SELECT coalesce(max(fine_id), 0) FROM fine_repayments) + row_number() OVER (ORDER BY loan_id) AS fine_id,
+       loan_id, owed AS fine_owed, CAST(NULL AS DECIMAL(19,4)) AS amount_repaid, owed AS outstanding_balance,
+       CAST(NULL AS TIMESTAMP) AS date_of_repayment, CAST(NULL AS VARCHAR) AS repayment_method
+FROM (SELECT DISTINCT loan_id,
+             CAST(date_diff('day', due_date, return_date) * CAST(0.10 AS DECIMAL(19,4)) AS DECIMAL(19,4)) AS owed
+      FROM loans WHERE return_date > due_date AND loan_id NOT IN (SELECT loan_id FROM fine_repayments WHERE loan_id IS NOT NULL))
+"""
+
 # Reference SQL (DuckDB), default reporting moment 2025-01-01 12:00:00 and rate 0.10.
 OVERDUE_DAYS_SQL = """
 SELECT loan_id, CAST(date_diff('day', due_date, DATE '2025-01-01') AS INT) AS overdue_days

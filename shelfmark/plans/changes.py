@@ -10,12 +10,14 @@ used.  The returned DataFrame is read back from what was written.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.functions.money import DEFAULT_RATE
 from shelfmark.operators import members as member_ops
-from shelfmark.operators import removal, returns
+from shelfmark.operators import fines, removal, returns
 from shelfmark.operators.dedupe import distinct_rows
 from shelfmark.operators.identity import assign_identity as assign_identity_op
 from shelfmark.operators.identity import high_water
@@ -130,7 +132,8 @@ def process_returns(
     loans = read_table(spark, root, "loans")
     catalogue = read_table(spark, root, "catalogue")
     changes = read_table(spark, root, "loan_changes")
-    released = returns.released_items(catalogue, loans, changes, cutoff)
+    checkpoint_root(spark)
+    released = returns.released_items(catalogue, loans, changes, cutoff).checkpoint(eager=True)
     snapshot = write_snapshot(
         spark,
         {
@@ -154,7 +157,8 @@ def replay_return_batches(
     loans = read_table(spark, root, "loans")
     catalogue = read_table(spark, root, "catalogue")
     changes = read_table(spark, root, "loan_changes")
-    released = returns.replay_return_batches(catalogue, loans, changes, cutoff)
+    checkpoint_root(spark)
+    released = returns.replay_return_batches(catalogue, loans, changes, cutoff).checkpoint(eager=True)
     snapshot = write_snapshot(
         spark,
         {
@@ -168,6 +172,34 @@ def replay_return_batches(
     return _read_back(spark, snapshot, "releases")
 
 
+# ---------------------------------------------------------------- fines
+
+
+def issue_missing_fines(
+    spark: SparkSession, root: str, rate: Decimal | str = DEFAULT_RATE, out: str | None = None
+) -> DataFrame:
+    """Fines under new keys for loans that came back late and have none, appended to the fines table.
+
+    Run again on its own snapshot, the job issues nothing.
+    """
+    existing = read_table(spark, root, "fine_repayments")
+    last = last_issued_key(spark, root, "fine_repayments", existing, "fine_id")
+    loans = read_table(spark, root, "loans")
+    new_fines = fines.missing_fines(loans, existing, last, rate)
+    known = new_fines.join(loans.select("loan_id"), "loan_id", "left_semi")
+    issued, keys, highest = known.agg(F.count("*"), F.countDistinct("fine_id"), F.max("fine_id")).first()
+    if not new_fines.count() == issued == keys == (highest or last) - last:
+        raise RuntimeError("new fines need keys of their own, without gaps, and loans that exist")
+    snapshot = write_snapshot(
+        spark,
+        {"fine_repayments": existing.unionByName(new_fines), "issued_fines": new_fines},
+        path=out, base=root,
+        purpose="issue-fines",
+        high_water={"fine_repayments": last + issued},
+    )
+    return _read_back(spark, snapshot, "issued_fines")
+
+
 # ---------------------------------------------------------------- removals
 
 
@@ -199,7 +231,7 @@ def archive_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def cascade_delete(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Loans and fines removed with the requested members; writes the survivors."""
     loans = read_table(spark, root, "loans")
-    fines = read_table(spark, root, "fine_repayments")
+    fine_rows = read_table(spark, root, "fine_repayments")
     deleted = removal.matched_members(
         read_table(spark, root, "members"), read_table(spark, root, "removal_requests")
     ).select("member_id")
@@ -207,8 +239,8 @@ def cascade_delete(spark: SparkSession, root: str, out: str | None = None) -> Da
         spark,
         {
             "loans": removal.surviving_loans(loans, deleted),
-            "fine_repayments": removal.surviving_fines(fines, loans, deleted),
-            "removed_rows": removal.cascade_delete(loans, fines, deleted),
+            "fine_repayments": removal.surviving_fines(fine_rows, loans, deleted),
+            "removed_rows": removal.cascade_delete(loans, fine_rows, deleted),
         },
         path=out, base=root,
         purpose="cascade-delete",
@@ -220,15 +252,16 @@ def restrict_delete(spark: SparkSession, root: str, out: str | None = None) -> D
     """Loans blocking the deletion under the restrict policy.
 
     When nothing blocks, the members are deleted and archived in a new
-    snapshot; when anything blocks, nothing is written.
+    snapshot.  When a loan blocks, or the archive would hold an e-mail twice,
+    nothing is written.
     """
     checkpoint_root(spark)
     members = read_table(spark, root, "members")
     requests = read_table(spark, root, "removal_requests")
     blockers = removal.restrict_delete(members, requests, read_table(spark, root, "loans")).checkpoint(eager=True)
-    if blockers.isEmpty():
-        archived = read_table(spark, root, "archived_members")
-        deleted = removal.matched_members(members, requests)
+    archived = read_table(spark, root, "archived_members")
+    deleted = removal.matched_members(members, requests)
+    if blockers.isEmpty() and removal.archive_conflicts(deleted, archived).isEmpty():
         write_snapshot(
             spark,
             {
@@ -252,13 +285,13 @@ def remove_members(spark: SparkSession, root: str, out: str | None = None) -> Da
     members = read_table(spark, root, "members")
     archived = read_table(spark, root, "archived_members")
     loans = read_table(spark, root, "loans")
-    fines = read_table(spark, root, "fine_repayments")
+    fine_rows = read_table(spark, root, "fine_repayments")
     matched = removal.matched_members(members, read_table(spark, root, "removal_requests"))
     refused = removal.archive_conflicts(matched, archived).select("member_id")
     deleted = matched.join(refused, "member_id", "left_anti").checkpoint(eager=True)
     keyed = removal.archive_rows_keyed(deleted, archived).checkpoint(eager=True)
     new_archive = keyed.drop("old_member_id")
-    removed_rows = removal.cascade_delete(loans, fines, deleted)
+    removed_rows = removal.cascade_delete(loans, fine_rows, deleted)
     counts = removed_rows.groupBy("member_id").agg(
         F.sum((F.col("table_name") == "loans").cast("long")).alias("loans_removed"),
         F.sum((F.col("table_name") == "fine_repayments").cast("long")).alias("fines_removed"),
@@ -282,7 +315,7 @@ def remove_members(spark: SparkSession, root: str, out: str | None = None) -> Da
             "members": members.join(deleted.select("member_id"), "member_id", "left_anti"),
             "archived_members": archived.unionByName(new_archive),
             "loans": removal.surviving_loans(loans, deleted),
-            "fine_repayments": removal.surviving_fines(fines, loans, deleted),
+            "fine_repayments": removal.surviving_fines(fine_rows, loans, deleted),
             "removal_outcomes": outcome,
         },
         path=out, base=root,
@@ -298,7 +331,7 @@ def replay_removal_requests(spark: SparkSession, root: str, out: str | None = No
     members = read_table(spark, root, "members")
     archived = read_table(spark, root, "archived_members")
     loans = read_table(spark, root, "loans")
-    fines = read_table(spark, root, "fine_repayments")
+    fine_rows = read_table(spark, root, "fine_repayments")
     outcomes, removals = removal.replay_removal_requests(
         members, read_table(spark, root, "removal_requests"), archived
     )
@@ -312,7 +345,7 @@ def replay_removal_requests(spark: SparkSession, root: str, out: str | None = No
             "members": members.join(removals.select("member_id"), "member_id", "left_anti"),
             "archived_members": archived.unionByName(new_archive),
             "loans": removal.surviving_loans(loans, removals),
-            "fine_repayments": removal.surviving_fines(fines, loans, removals),
+            "fine_repayments": removal.surviving_fines(fine_rows, loans, removals),
             "request_outcomes": outcomes,
         },
         path=out, base=root,

@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.functions.money import DEFAULT_RATE
-from shelfmark.operators import approx, contacts, fines, models, reports, search
+from shelfmark.operators import approx, contacts, fines, models, reports, reviews, search
 from shelfmark.sources.tables import read_table
 
 
@@ -55,6 +55,22 @@ def loan_history_all_loans(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def member_borrowing_profile(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Per member: loans, late-return rate, open and overdue loans, fines owed and repaid."""
+    tables = [read_table(spark, root, t) for t in ("members", "loans", "fine_repayments")]
+    return reviews.member_borrowing_profile(*tables, as_of)
+
+
+def fine_ageing_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Outstanding fine balances by age and repayment method."""
+    return reviews.fine_ageing_report(read_table(spark, root, "fine_repayments"), read_table(spark, root, "loans"), as_of)
+
+
+def item_turnover_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Loans per item in stock, and the share never lent, by item type and year."""
+    return reviews.item_turnover_by_type(read_table(spark, root, "loans"), read_table(spark, root, "catalogue"))
+
+
 def loans_on_date(spark: SparkSession, root: str, first="2016-01-01", last="2024-12-31") -> DataFrame:
     """Distinct loans per calendar date of a range, 0 on days without loans."""
     return reports.loans_on_date(read_table(spark, root, "loans"), first, last)

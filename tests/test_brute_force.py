@@ -54,15 +54,22 @@ def cut16(value, width: int):
 # ---------------------------------------------------------------- dense keys
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1, 7, 1000])
-def test_dense_number_matches_sorted_enumeration(spark, rows_per_bucket):
+@pytest.mark.parametrize("partitions", [1, 7, 60, None])
+def test_dense_number_matches_sorted_enumeration(spark, partitions):
     seqs = [v * 7919 % 100_003 + (v % 3) * 1_000_000 for v in range(1, 301)]
     df = spark.createDataFrame([(s,) for s in seqs], "seq long").repartition(5)
-    got = {r.seq: r.k for r in dense_number(df, ["seq"], 41, "k", rows_per_bucket=rows_per_bucket).collect()}
+    got = {r.seq: r.k for r in dense_number(df, ["seq"], 41, "k", partitions=partitions).collect()}
     expected = {s: 41 + i for i, s in enumerate(sorted(seqs), start=1)}
     assert got == expected
 
 
+def test_dense_number_spreads_rows_that_share_their_first_column(spark):
+    df = spark.range(4000).select(F.lit(5).alias("requested_at"), F.col("id").alias("member_id")).repartition(3)
+    numbered = dense_number(df, ["requested_at", "member_id"], 10, "k", partitions=8)
+    assert numbered.filter(F.col("k") != F.col("member_id") + 11).isEmpty()
+    assert numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2000
+
+
 # ---------------------------------------------------------------- contact groups
 
 

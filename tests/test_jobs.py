@@ -121,7 +121,7 @@ def test_late_return_model_beats_chance_on_held_out_loans(spark, data_root):
     )
     assert len(held_out) > 100
     assert held_out["late_probability"].between(0, 1).all()
-    assert auc(held_out["late_probability"], held_out["late"]) > 0.55
+    assert auc(held_out["late_probability"], held_out["late"]) > 0.62
     # Loans still out are scored too.
     open_ids = {r.loan_id for r in loans.filter(F.col("return_date").isNull()).collect()}
     assert open_ids <= {r.loan_id for r in scores.collect()}
@@ -135,7 +135,7 @@ def test_fine_nonpayment_model_scores_recent_fines(spark, data_root):
     fines = read_table(spark, root, "fine_repayments")
     labels = fines.select("fine_id", F.col("amount_repaid").isNull().cast("int").alias("unpaid")).toPandas()
     joined = scores.merge(labels.drop_duplicates("fine_id"), on="fine_id")
-    assert auc(joined["unpaid_probability"], joined["unpaid"]) > 0.5
+    assert auc(joined["unpaid_probability"], joined["unpaid"]) > 0.65
 
 
 def test_item_demand_forecast_covers_every_type_and_week(spark, data_root):
