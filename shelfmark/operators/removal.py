@@ -84,13 +84,13 @@ def archive_conflicts(deleted: DataFrame, archived: DataFrame) -> DataFrame:
     when a deleted member with a smaller id has the same e-mail.
     """
     keyed = deleted.select("member_id", "email_address", collation_key("email_address").alias("_email"))
-    # Members without an e-mail share one value: a single row says all about it.
+    # Members without an e-mail share one value: a flag and the smallest id say all about it.
     none = F.col("_email").isNull()
-    empty = (
-        archived.agg(F.coalesce(F.max(F.col("email_address").isNull()), F.lit(False)).alias("_archived"))
-        .crossJoin(F.broadcast(keyed.filter(none).agg(F.min("member_id").alias("_first"))))
+    archived_without = not archived.filter(F.col("email_address").isNull()).isEmpty()
+    first_without = keyed.filter(none).agg(F.min("member_id")).first()[0]
+    without = keyed.filter(none).withColumns(
+        {"_archived": F.lit(archived_without), "_first": F.lit(first_without).cast("long")}
     )
-    without = keyed.filter(none).crossJoin(F.broadcast(empty))
     keyed = keyed.filter(~none)
     in_archive = archived.select(collation_key("email_address").alias("_email")).distinct().withColumn(
         "_archived", F.lit(True)
