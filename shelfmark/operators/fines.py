@@ -117,22 +117,23 @@ def missing_fines(
     return rows.select(*[F.col(c).cast(FINE_REPAYMENTS[c].dataType) for c in FINE_REPAYMENTS.names])
 
 
+def balance_columns(as_of: AsOf) -> tuple[Column, Column]:
+    """Fresh (outstanding_balance, date_of_repayment) of a fine row."""
+    balance = money(F.col("fine_owed") - F.coalesce(F.col("amount_repaid"), F.lit(Decimal(0))))
+    unstamped = F.col("date_of_repayment").isNull() & F.col("amount_repaid").isNotNull()
+    return balance, F.when(unstamped, as_of.timestamp()).otherwise(F.col("date_of_repayment"))
+
+
 def repayment_balance(fines: DataFrame, as_of=None) -> DataFrame:
     """Outstanding balance per fine row, and payment time stamped where missing."""
-    a = AsOf.parse(as_of)
+    balance, paid_at = balance_columns(AsOf.parse(as_of))
     return fines.select(
         "fine_id",
         "loan_id",
         "fine_owed",
         "amount_repaid",
-        money(F.col("fine_owed") - F.coalesce(F.col("amount_repaid"), F.lit(Decimal(0)))).alias(
-            "outstanding_balance"
-        ),
-        F.when(
-            F.col("date_of_repayment").isNull() & F.col("amount_repaid").isNotNull(), a.timestamp()
-        )
-        .otherwise(F.col("date_of_repayment"))
-        .alias("date_of_repayment"),
+        balance.alias("outstanding_balance"),
+        paid_at.alias("date_of_repayment"),
         "repayment_method",
     )
 

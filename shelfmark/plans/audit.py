@@ -10,7 +10,7 @@ from shelfmark.operators import integrity
 from shelfmark.schema import KEYS, LIBRARY_TABLES
 from shelfmark.session import new_work_dir
 from shelfmark.sources.snapshot import write_snapshot
-from shelfmark.sources.tables import read_table, read_tables
+from shelfmark.sources.tables import read_tables, table_path
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +69,7 @@ def load_library_snapshot(spark: SparkSession, root: str, out: str | None = None
     key or e-mail group, and every row with a null key).  Good rows form the
     snapshot, bad rows go to ``<table>_quarantine`` with their rules.  The key
     high-water mark of each table is recorded in the manifest, and the
-    written counts are read back and checked.
+    written counts are read back and checked before there is a snapshot.
     """
     raw = read_tables(spark, root, *LIBRARY_TABLES)
     distinct = {t: df.distinct() for t, df in raw.items()}
@@ -106,34 +106,38 @@ def load_library_snapshot(spark: SparkSession, root: str, out: str | None = None
         F.count(F.lit(1)).alias("n"),
         F.max("_key").alias("high"),
     )
-    high_water = {t: raw_stats[t]["high"] for t in LIBRARY_TABLES}
-    target = write_snapshot(
-        spark, outputs, path=out, base=root, purpose="library-snapshot", high_water=high_water
-    )
-
-    # Distinct counts, and the written tables read back, one job each.
     distinct_counts = _per_table(
         [df.select(F.lit(t).alias("table_name")) for t, df in zip(LIBRARY_TABLES, tagged_tables)],
         F.count(F.lit(1)).alias("n"),
     )
-    written_counts = _per_table(
-        [
-            spark.read.parquet(f"{target}/{name}.parquet").select(F.lit(name).alias("table_name"))
-            for t in LIBRARY_TABLES
-            for name in (t, f"{t}_quarantine")
-        ],
-        F.count(F.lit(1)).alias("n"),
+    report = []
+
+    def check_counts(target: str) -> None:
+        """Read the written tables back; every distinct row is in one of the two halves."""
+        written_counts = _per_table(
+            [
+                spark.read.parquet(table_path(target, name)).select(F.lit(name).alias("table_name"))
+                for name in outputs
+            ],
+            F.count(F.lit(1)).alias("n"),
+        )
+        for t in LIBRARY_TABLES:
+            written, quarantined = (written_counts.get(name, {}).get("n", 0) for name in (t, f"{t}_quarantine"))
+            n_distinct = distinct_counts.get(t, {}).get("n", 0)
+            if written + quarantined != n_distinct:
+                raise RuntimeError(f"snapshot of {t} lost rows: {written} + {quarantined} != {n_distinct}")
+            report.append((t, raw_stats.get(t, {}).get("n", 0), n_distinct, written, quarantined))
+
+    write_snapshot(
+        spark,
+        outputs,
+        path=out, base=root,
+        purpose="library-snapshot",
+        high_water={t: raw_stats.get(t, {}).get("high") for t in LIBRARY_TABLES},
+        check=check_counts,
     )
-    rows = []
-    for t in LIBRARY_TABLES:
-        written = written_counts.get(t, {}).get("n", 0)
-        quarantined = written_counts.get(f"{t}_quarantine", {}).get("n", 0)
-        n_distinct = distinct_counts.get(t, {}).get("n", 0)
-        if written + quarantined != n_distinct:
-            raise RuntimeError(f"snapshot of {t} lost rows: {written} + {quarantined} != {n_distinct}")
-        rows.append((t, raw_stats.get(t, {}).get("n", 0), n_distinct, written, quarantined))
     for df in (rules, *tagged_tables):
         df.unpersist()
     return spark.createDataFrame(
-        rows, "table_name string, rows_read long, rows_distinct long, rows_written long, rows_quarantined long"
+        report, "table_name string, rows_read long, rows_distinct long, rows_written long, rows_quarantined long"
     )

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.money import DEFAULT_RATE
+from shelfmark.operators import checkouts as checkout_ops
 from shelfmark.operators import members as member_ops
-from shelfmark.operators import fines, removal, returns
+from shelfmark.operators import fines, removal, returns, upkeep
 from shelfmark.operators.dedupe import distinct_rows
 from shelfmark.operators.identity import assign_identity as assign_identity_op
 from shelfmark.operators.identity import high_water
@@ -72,6 +73,32 @@ def unsalted_password_members(spark: SparkSession, root: str) -> DataFrame:
     return member_ops.unsalted_password_members(read_table(spark, root, "members"))
 
 
+# ---------------------------------------------------------------- loans
+
+
+def record_checkouts(spark: SparkSession, root: str, checkouts: DataFrame | str, out: str | None = None) -> DataFrame:
+    """Append a batch of checkouts to the loans under new keys, turning away unknown members and items.
+
+    ``checkouts`` (a DataFrame or the path of a Parquet table) has ``checkout_id, member_id, item_id,
+    loan_date, due_date``.  Returns each checkout with its new ``loan_id`` or its ``rejected_column``.
+    """
+    batch = spark.read.parquet(checkouts) if isinstance(checkouts, str) else checkouts
+    loans = read_table(spark, root, "loans")
+    last = last_issued_key(spark, root, "loans", loans, "loan_id")
+    outcomes = checkout_ops.record_checkouts(
+        batch, read_table(spark, root, "members"), read_table(spark, root, "catalogue"), last
+    )
+    accepted = checkout_ops.new_loans(outcomes)
+    snapshot = write_snapshot(
+        spark,
+        {"loans": loans.unionByName(accepted), "checkouts": outcomes},
+        path=out, base=root,
+        purpose="record-checkouts",
+        high_water={"loans": max(last, high_water(accepted, "loan_id"))},
+    )
+    return _read_back(spark, snapshot, "checkouts")
+
+
 # ---------------------------------------------------------------- returns
 
 
@@ -175,6 +202,20 @@ def replay_return_batches(
 # ---------------------------------------------------------------- fines
 
 
+def _new_fines(
+    spark: SparkSession, root: str, existing: DataFrame, rate: Decimal | str | None
+) -> tuple[DataFrame, int]:
+    """Checked new fines of the late returns that have none, and the last key issued with them."""
+    last = last_issued_key(spark, root, "fine_repayments", existing, "fine_id")
+    loans = read_table(spark, root, "loans")
+    new_fines = fines.missing_fines(loans, existing, last, rate)
+    known = new_fines.join(loans.select("loan_id"), "loan_id", "left_semi")
+    issued, keys, highest = known.agg(F.count("*"), F.countDistinct("fine_id"), F.max("fine_id")).first()
+    if not new_fines.count() == issued == keys == (highest or last) - last:
+        raise RuntimeError("new fines need keys of their own, without gaps, and loans that exist")
+    return new_fines, last + issued
+
+
 def issue_missing_fines(
     spark: SparkSession, root: str, rate: Decimal | str = DEFAULT_RATE, out: str | None = None
 ) -> DataFrame:
@@ -183,23 +224,44 @@ def issue_missing_fines(
     Run again on its own snapshot, the job issues nothing.
     """
     existing = read_table(spark, root, "fine_repayments")
-    last = last_issued_key(spark, root, "fine_repayments", existing, "fine_id")
-    loans = read_table(spark, root, "loans")
-    new_fines = fines.missing_fines(loans, existing, last, rate)
-    known = new_fines.join(loans.select("loan_id"), "loan_id", "left_semi")
-    issued, keys, highest = known.agg(F.count("*"), F.countDistinct("fine_id"), F.max("fine_id")).first()
-    if not new_fines.count() == issued == keys == (highest or last) - last:
-        raise RuntimeError("new fines need keys of their own, without gaps, and loans that exist")
+    new_fines, last = _new_fines(spark, root, existing, rate)
     snapshot = write_snapshot(
         spark,
         {"fine_repayments": existing.unionByName(new_fines), "issued_fines": new_fines},
         path=out, base=root,
         purpose="issue-fines",
-        high_water={"fine_repayments": last + issued},
+        high_water={"fine_repayments": last},
     )
     return _read_back(spark, snapshot, "issued_fines")
 
 
+def nightly_update(
+    spark: SparkSession, root: str, as_of=None, rate: Decimal | str = DEFAULT_RATE, out: str | None = None
+) -> DataFrame:
+    """Refresh overdue columns, fine balances and item statuses, and issue missing fines, all in one snapshot.
+
+    Returns every row added or changed.  Run again on its own snapshot, the job changes nothing.
+    """
+    loans = read_table(spark, root, "loans")
+    catalogue = read_table(spark, root, "catalogue")
+    existing = read_table(spark, root, "fine_repayments")
+    new_fines, last = _new_fines(spark, root, existing, rate)
+    statuses = upkeep.refreshed_statuses(catalogue, loans, as_of)
+    snapshot = write_snapshot(
+        spark,
+        {
+            "loans": fines.assess_loans(loans, as_of, rate),
+            "fine_repayments": fines.repayment_balance(existing, as_of).unionByName(new_fines),
+            "catalogue": statuses.withColumn("current_status", F.col("new_status")).drop("new_status"),
+            "nightly_changes": upkeep.nightly_changes(loans, existing, new_fines, statuses, as_of, rate),
+        },
+        path=out, base=root,
+        purpose="nightly-update",
+        high_water={"fine_repayments": last},
+    )
+    return _read_back(spark, snapshot, "nightly_changes")
+
+
 # ---------------------------------------------------------------- removals
 
 

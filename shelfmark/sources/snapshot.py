@@ -10,7 +10,7 @@ write fails, the folder this run created is removed and the error re-raised.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +28,13 @@ def write_snapshot(
     high_water: Mapping[str, int | None] | None = None,
     extra: Mapping[str, object] | None = None,
     base: str | None = None,
+    check: Callable[[str], None] | None = None,
 ) -> str:
     """Write ``tables`` together under a new folder and return its path.
 
     ``high_water`` records the last issued key of each table, so later key
-    assignment never reuses the key of a deleted row.
+    assignment never reuses the key of a deleted row.  ``check`` gets the folder
+    once all tables are written; if it raises, there is no snapshot.
     """
     target = path or new_work_dir(spark, purpose)
     if path_exists(spark, target):
@@ -40,6 +42,8 @@ def write_snapshot(
     try:
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(table_path(target, name))
+        if check:
+            check(target)
         manifest = {
             "tables": sorted(tables),
             "high_water": dict(high_water or {}),
