@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm import decontamination, language, pseudonyms, queries, simhash
-from shelfmark.llm.storage import stored
+from shelfmark.llm.storage import TEXT_ROWS, stored
 
 # A document is rejected if no language is this probable.
 LEAST_CONFIDENCE = 0.5
@@ -46,7 +46,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    prints = stored(docs.select(row_key().alias("doc_id"), simhash.fingerprint("text").alias("fingerprint")), "fingerprints")
+    prints = stored(docs.select(row_key().alias("doc_id"), simhash.fingerprint("text").alias("fingerprint")), "fingerprints", TEXT_ROWS)
     groups = simhash.near_duplicate_groups(prints)
     others = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("key")).distinct()
     kept = by_key(docs, stored(others, "near-duplicates"), "left_anti")

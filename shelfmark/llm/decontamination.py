@@ -20,11 +20,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.llm.storage import stored
+from shelfmark.llm.storage import TEXT_ROWS, stored
 
 WINDOW_WORDS = 10
 SLOP = 2  # places by which a word of a proximity match may be off
 SEGMENT_WORDS = 1 << 17
+SEGMENTS_AT_A_TIME = 4  # a segment is a row of a megabyte or so
+# Such rows need small row groups, and a look at their size after every row, not every hundred.
+SEGMENT_PAGES = {
+    "parquet.block.size": 16 << 20,
+    "parquet.block.size.row.check.min": 1,
+    "parquet.page.size.row.check.min": 1,
+}
 # Benchmark words sent to the executors at a time; more are searched in further passes.
 BLOCK_WORDS = 1 << 17
 # Unused positions between documents, so that no match runs from one into the next.
@@ -78,7 +85,7 @@ def index_documents(docs: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_words", "terms", "ends", "positions"])
 
     rows = docs.select(F.monotonically_increasing_id(), F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return stored(rows.mapInArrow(segments, INDEX_SCHEMA), "positional-index")
+    return stored(rows.mapInArrow(segments, INDEX_SCHEMA), "positional-index", TEXT_ROWS, **SEGMENT_PAGES)
 
 
 class Segment:
@@ -157,7 +164,7 @@ def find_passages(
         vocabulary: defaultdict[bytes, int] = defaultdict(count().__next__)
         texts = [(item, np.array([vocabulary[w] for w in words], np.int32)) for item, words in block]
         search = _searcher(list(vocabulary), texts, window, slop)
-        passes.append(stored(index.mapInArrow(search, MATCH_SCHEMA), "passages"))
+        passes.append(stored(index.mapInArrow(search, MATCH_SCHEMA), "passages", SEGMENTS_AT_A_TIME))
     return reduce(DataFrame.union, passes) if passes else spark.createDataFrame([], MATCH_SCHEMA)
 
 

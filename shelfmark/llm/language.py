@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.storage import stored
+from shelfmark.llm.storage import TEXT_ROWS, rows_at_a_time, stored
 
 # Labelled documents the text model is trained on, about: a bounded sample.
 TRAINING_DOCS = 20_000
@@ -89,7 +89,8 @@ def train(labelled: DataFrame, sample: int = TRAINING_DOCS) -> TextModel:
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at)), pa.array(at), pa.array(n)], ["lang", "at", "n"])
 
     counted = chosen.mapInArrow(count, "lang string, at long, n long").groupBy("lang", "at").agg(F.sum("n").alias("n"))
-    table = counted.toPandas()  # bounded by the sample
+    with rows_at_a_time(labelled.sparkSession, TEXT_ROWS):
+        table = counted.toPandas()  # bounded by the sample
     docs = table[table["at"] == BUCKETS].set_index("lang").n
     languages = tuple(sorted(docs[docs >= min(FEWEST_LABELS, docs.max())].index)) if len(docs) else ()
     weights = np.full((BUCKETS, len(languages)), SMOOTHING)
@@ -139,7 +140,7 @@ def identify(rows: DataFrame, model: TextModel, is_html: bool = False) -> DataFr
     plain = rows.select("key", F.col("text").cast("string"), F.col("declared").cast("string"), *cells)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in plain.schema if f.name != "text")
     best = F.array_position("scores", F.array_max("scores")).cast("int") - 1
-    scored = stored(plain.mapInArrow(score, f"{schema}, scores array<double>").withColumn("best", best), "language-scores")
+    scored = stored(plain.mapInArrow(score, f"{schema}, scores array<double>").withColumn("best", best), "language-scores", TEXT_ROWS)
     if not n:
         return scored.select(
             "key", F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("confidence"), "declared", F.lit(UNKNOWN).alias("text_language")

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.llm.storage import stored
+from shelfmark.llm.storage import TEXT_ROWS, stored
 from shelfmark.llm.tokens import encode, word_ids
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, token_ids binary"
@@ -214,6 +214,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, length: str = "length")
             F.monotonically_increasing_id().alias("number"),
         ),
         "pieces",
+        TEXT_ROWS,
     ).withColumn("part", F.shiftright("number", 33))
     by_part = rows.groupBy("size", "part").agg(F.count(F.lit(1)).alias("n"))
     counts = {r["size"]: r["n"] for r in by_part.groupBy("size").agg(F.sum("n").alias("n")).collect()}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm import decontamination, language, packing, pseudonyms, simhash, token_store, topk, warc
-from shelfmark.llm.storage import stored
+from shelfmark.llm.storage import TEXT_ROWS, stored
 from shelfmark.session import new_work_dir
 
 
@@ -61,7 +61,7 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The SimHash fingerprint and near-duplicate group of each document."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    prints = stored(docs.select("doc_id", simhash.fingerprint("text").alias("fingerprint")), "fingerprints")
+    prints = stored(docs.select("doc_id", simhash.fingerprint("text").alias("fingerprint")), "fingerprints", TEXT_ROWS)
     return simhash.near_duplicate_groups(prints).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

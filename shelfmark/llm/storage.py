@@ -2,21 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.session import new_work_dir
 
+# Whole texts handed to Python at a time; Spark's own 10,000 may need much memory.
+TEXT_ROWS = 256
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def rows_at_a_time(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Jobs run in this block hand at most ``rows`` rows at a time to Python."""
+    before = spark.conf.get(ARROW_ROWS)
+    spark.conf.set(ARROW_ROWS, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(ARROW_ROWS, before)
+
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, python_rows: int | None = None, **options: int) -> DataFrame:
     """``df`` written once under ``spark.checkpoint.dir`` and read back.
 
     Later steps read the files, so they neither repeat the work nor depend on
-    an executor that may be lost.
+    an executor that may be lost.  ``python_rows`` limits the rows that Python
+    code in ``df`` gets at a time; ``options`` are the Parquet writer's.
     """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    with rows_at_a_time(spark, python_rows or int(spark.conf.get(ARROW_ROWS))):
+        df.write.options(**options).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
