@@ -8,8 +8,8 @@ was a valid number or date still is.  Everything is a Spark SQL expression.
 
 Replaced are:
 
-- payment card numbers of 13 to 19 digits that pass the Luhn check (the first digit
-  stays, the check digit is made anew);
+- payment card numbers of 13 to 19 digits that pass the Luhn check, also between
+  other numbers (the first digit stays, the check digit is made anew);
 - telephone numbers in international format (the country code stays);
 - IPv4 addresses whose octets are all in range;
 - calendar dates from 1801 on, as 2024-02-29, 29.02.2024 or 29/02/2024 (the
@@ -22,6 +22,8 @@ Numbers that fail their check are left alone.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,11 +36,20 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2
 HEX_KEY = r"(?<![0-9A-Za-z])(?=[0-9]*[A-Fa-f])(?=[A-Fa-f]*[0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])"
 PHONE = r"(?:\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}|\+[0-9]{1,3}[ .-]?\(?[0-9]{1,4}\)?(?:[ .-]?[0-9]{2,4}){2,4})(?![0-9])"
 IP = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])"
-DATE = r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}(?<mark>[./])[0-9]{2}\k<mark>[0-9]{4})(?![0-9]|[./-][0-9])"
-CARD = r"(?<![0-9.+-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9]|[.-][0-9])"
+DATE = r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9]|[./-][0-9])"
+# Groups of digits, 13 digits or more in all, up to a value of another kind.
+GROUP = r"[0-9]++(?!\.[0-9])"
+NUMBERS = rf"(?<![0-9.+-])(?=(?:[0-9][ -]?){{12}}[0-9]){GROUP}(?:(?:-| (?!{EMAIL}|{HEX_KEY}|{DATE})){GROUP})*+"
+# Most cards have so many digits for their first ones.
+USUAL_CARD = r"^(?:(?:2[2-7]|35|[4-6][0-9])[0-9]{14}|3[47][0-9]{13}|3[0689][0-9]{12})$"
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 HEX_DIGITS = ("0123456789abcdef", "0123456789ABCDEF")
-ANY = "|".join(f"(?:{pattern})" for pattern in (EMAIL, HEX_KEY, PHONE, DATE, IP, CARD))
+ANY = "|".join(f"(?:{pattern})" for pattern in (EMAIL, HEX_KEY, PHONE, DATE, IP, NUMBERS))
+
+
+def bound(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result`` of ``value``, which is computed once however often it is used."""
+    return F.get(F.transform(F.array(value), result), F.lit(0))
 
 
 def permuted(symbols: Column, radices: Column, key: str, kind: str) -> Column:
@@ -47,18 +58,21 @@ def permuted(symbols: Column, radices: Column, key: str, kind: str) -> Column:
     Every round shifts the symbols at even, or odd, places by hashes of all the others.
     """
 
-    def one_round(values: Column, number: Column) -> Column:
-        turn = number % 2
-        others = F.array_join(F.filter(values, lambda v, i: i % 2 != turn).cast("array<string>"), ",")
+    def in_rounds(radices: Column) -> Column:
+        def one_round(values: Column, number: Column) -> Column:
+            turn = number % 2
+            joined = F.array_join(F.filter(values, lambda v, i: i % 2 != turn).cast("array<string>"), ",")
+
+            def shifted(value: Column, i: Column, others: Column) -> Column:
+                word = F.concat_ws("|", F.lit(key), F.lit(kind), number, i, F.size(values), others)
+                shift = F.conv(F.substring(F.sha2(word, 256), 1, 12), 16, 10).cast("long")
+                return F.when(i % 2 == turn, (value + shift) % F.get(radices, i)).otherwise(value)
 
-        def shifted(value: Column, i: Column) -> Column:
-            word = F.concat_ws("|", F.lit(key), F.lit(kind), number, i, F.size(values), others)
-            shift = F.conv(F.substring(F.sha2(word, 256), 1, 12), 16, 10).cast("long")
-            return F.when(i % 2 == turn, (value + shift) % F.get(radices, i)).otherwise(value)
+            return bound(joined, lambda others: F.transform(values, lambda value, i: shifted(value, i, others)))
 
-        return F.transform(values, shifted)
+        return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), symbols.cast("array<long>"), one_round)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), symbols.cast("array<long>"), one_round)
+    return bound(radices, in_rounds)
 
 
 def respelled(text: Column, alphabets: tuple[str, ...], key: str, kind: str, keep: Column | int = 0) -> Column:
@@ -92,7 +106,50 @@ def luhn_sum(number: Column, first_weight: int) -> Column:
 def card_pseudonym(number: Column, key: str) -> Column:
     body = respelled(F.substring(number, F.lit(1), F.length(number) - 1), (DIGITS,), key, "card", keep=1)
     check = (10 - luhn_sum(body, first_weight=2)) % 10
-    return F.when(luhn_sum(number, first_weight=1) == 0, F.concat(body, check.cast("string")))
+    return F.concat(body, check.cast("string"))
+
+
+def with_card_pseudonyms(numbers: Column, key: str) -> Column:
+    """A match of ``NUMBERS`` with each card number in it replaced.
+
+    A card number is any row of whole groups that has the digits and passes the
+    check.  Where two overlap, the one of a usual length goes first, then the earlier.
+    """
+
+    def card_at(parts: Column, i: Column) -> Column:
+        """Where the card number that begins with part ``i`` ends; null if none does."""
+        ends = F.sequence(i + 1, F.least(i + 37, F.size(parts)), F.lit(2))  # a blank or hyphen between groups
+        rows = F.transform(
+            ends, lambda end: F.struct(end.alias("end"), F.regexp_replace(F.array_join(F.slice(parts, i + 1, end - i), ""), "[ -]", "").alias("digits"))
+        )
+        valid = F.filter(rows, lambda r: F.length(r["digits"]).between(13, 19) & (luhn_sum(r["digits"], first_weight=1) == 0))
+        ranked = F.transform(valid, lambda r: F.struct(r["digits"].rlike(USUAL_CARD).alias("usual"), r["end"].alias("end"), i.alias("start")))
+        return F.array_max(ranked)
+
+    def replaced(parts: Column, cards: Column) -> Column:
+        def text(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(parts, start + 1, end - start), "")
+
+        def add(done: Column, card: Column) -> Column:
+            pseudonym = bound(text(card["start"], card["end"]), lambda number: card_pseudonym(number, key))
+            more = F.concat(done["text"], text(done["end"], card["start"]), pseudonym)
+            return F.when(card["start"] < done["end"], done).otherwise(F.struct(card["end"].alias("end"), more.alias("text")))
+
+        start = F.struct(F.lit(0).alias("end"), F.lit("").alias("text"))
+        return F.aggregate(cards, start, add, lambda done: F.concat(done["text"], text(done["end"], F.size(parts))))
+
+    def chosen(cards: Column) -> Column:
+        """Without those that run into a later one of a usual length."""
+        following = lambda i: F.slice(cards, i + 2, 18)
+        runs_into = lambda card, i: F.exists(following(i), lambda c: c["usual"] & (c["start"] < card["end"]))
+        return F.filter(cards, lambda card, i: card["usual"] | ~runs_into(card, i))
+
+    def in_parts(parts: Column) -> Column:
+        places = F.filter(F.sequence(F.lit(0), F.size(parts) - 1), lambda i: i % 2 == 0)
+        found = F.filter(F.transform(places, lambda i: card_at(parts, i)), lambda card: card.isNotNull())
+        return bound(found, lambda cards: replaced(parts, chosen(cards)))
+
+    return bound(F.regexp_extract_all(numbers, F.lit("[0-9]+|[ -]"), F.lit(0)), in_parts)
 
 
 def address_pseudonym(address: Column, key: str) -> Column:
@@ -124,11 +181,11 @@ def pseudonym(value: Column, key: str) -> Column:
     return (
         F.when(value.contains("@"), F.concat(respelled(name, (DIGITS, LOWER, UPPER), key, "name"), F.lit("@"), domain))
         .when(value.rlike(r"^[+(]"), respelled(value, (DIGITS,), key, "phone", keep=code))
-        .when(value.rlike("^[0-9a-f]{32,}$"), respelled(value, HEX_DIGITS[:1], key, "key"))
-        .when(value.rlike("^[0-9A-F]{32,}$"), respelled(value, HEX_DIGITS[1:], key, "key"))
+        .when(value.rlike("^(?=.*[a-f])[0-9a-f]{32,}$"), respelled(value, HEX_DIGITS[:1], key, "key"))
+        .when(value.rlike("^(?=.*[A-F])[0-9A-F]{32,}$"), respelled(value, HEX_DIGITS[1:], key, "key"))
         .when(value.rlike(f"^(?:{IP})$"), address_pseudonym(value, key))
         .when(value.rlike(f"^(?:{DATE})$"), date_pseudonym(value, key))
-        .otherwise(card_pseudonym(value, key))
+        .otherwise(with_card_pseudonyms(value, key))
     )
 
 

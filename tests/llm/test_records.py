@@ -48,6 +48,20 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert sum(d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(reversed(digits))) % 10 == 0
 
 
+def test_card_numbers_between_other_numbers(spark):
+    # All numbers here are made up for the test.
+    card = "4111 1111 1111 1111"
+    around = ["{}", "{} 12/27", "{} 123", "12 {}", "2027 {} 123", "{}-123", "{} 12.50", "{} 2024", "7 {} {} 9", "{}, {} 5"]
+    rows = [*enumerate([a.replace("{}", card) for a in around] + [f"{card} 12 2024-02-29", f"{card} 42ann@mail.example.com"])]
+    rows += [(98, "4111 1111 1111 1112 12/27"), (99, "12345678901234567890 " * 3000), (100, "7" * 40)]
+    found = dict(pseudonyms.pseudonymised(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect())
+    assert found[0] != card and found[0][0] == "4"
+    assert [found[i] for i in range(len(around))] == [a.replace("{}", found[0]) for a in around]
+    assert found[10].startswith(found[0] + " 12 ") and "2024-02-29" not in found[10]
+    assert found[11].startswith(found[0] + " ") and "42ann" not in found[11]
+    assert [found[i] for i, _ in rows[-3:]] == [text for _, text in rows[-3:]]
+
+
 def test_no_two_dates_share_a_pseudonym(spark):
     days = spark.range(2000).select(F.date_format(F.date_add(F.lit("1999-01-01").cast("date"), F.col("id").cast("int")), "dd.MM.yyyy").alias("text"))
     assert pseudonyms.pseudonymised(days, "key").distinct().count() == 2000
