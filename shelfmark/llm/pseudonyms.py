@@ -14,7 +14,7 @@ Replaced are:
 - IPv4 addresses whose octets are all in range;
 - calendar dates from 1801 on, as 2024-02-29, 29.02.2024 or 29/02/2024 (the
   century, counted from years that end in 01, stays);
-- hexadecimal keys of 32 digits or more;
+- hexadecimal keys of 32 digits or more, in lower, upper or mixed case;
 - the part before the @ of e-mail addresses (letter for letter, digit for digit).
 
 Numbers that fail their check are left alone.
@@ -33,7 +33,7 @@ CENTURY_DAYS, DATE_RADICES = 36525, (75, 487)
 FIRST_DAY = "1901-01-01"
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
-HEX_KEY = r"(?<![0-9A-Za-z])(?=[0-9]*[A-Fa-f])(?=[A-Fa-f]*[0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])"
+HEX_KEY = r"(?<![0-9A-Za-z])(?=[0-9]*[A-Fa-f])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,}+(?![0-9A-Za-z])"
 PHONE = r"(?:\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}|\+[0-9]{1,3}[ .-]?\(?[0-9]{1,4}\)?(?:[ .-]?[0-9]{2,4}){2,4})(?![0-9])"
 IP = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])"
 DATE = r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9]|[./-][0-9])"
@@ -44,6 +44,8 @@ NUMBERS = rf"(?<![0-9.+-])(?=(?:[0-9][ -]?){{12}}[0-9]){GROUP}(?:(?:-| (?!{EMAIL
 USUAL_CARD = r"^(?:(?:2[2-7]|35|[4-6][0-9])[0-9]{14}|3[47][0-9]{13}|3[0689][0-9]{12})$"
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 HEX_DIGITS = ("0123456789abcdef", "0123456789ABCDEF")
+# Long keys are permuted in parts of 128 digits, the last of up to 255.
+KEY_PART = ".{128}(?=.{128})|.+"
 ANY = "|".join(f"(?:{pattern})" for pattern in (EMAIL, HEX_KEY, PHONE, DATE, IP, NUMBERS))
 
 
@@ -92,6 +94,17 @@ def respelled(text: Column, alphabets: tuple[str, ...], key: str, kind: str, kee
     return F.array_join(F.zip_with(own, changed, lambda a, v: F.substring(a, v.cast("int") + 1, F.lit(1))), "")
 
 
+def key_pseudonym(value: Column, key: str) -> Column:
+    """A hexadecimal key for another; spelt in another case, it is the same number still."""
+    parts = F.regexp_extract_all(value, F.lit(KEY_PART), F.lit(0))
+
+    def spelt(alphabets: tuple[str, ...]) -> Column:
+        return F.array_join(F.transform(parts, lambda part: respelled(part, alphabets, key, "key")), "")
+
+    # In mixed case, digits may become lower-case letters.
+    return F.when(value.rlike("[a-f]"), spelt(HEX_DIGITS)).otherwise(spelt(HEX_DIGITS[1:]))
+
+
 def luhn_sum(number: Column, first_weight: int) -> Column:
     """Sum of the digits, from the right with weights 1 and 2 in turn, modulo 10."""
     digits = F.filter(F.split(F.reverse(F.regexp_replace(number, "[^0-9]", "")), ""), lambda c: c != "")
@@ -181,8 +194,7 @@ def pseudonym(value: Column, key: str) -> Column:
     return (
         F.when(value.contains("@"), F.concat(respelled(name, (DIGITS, LOWER, UPPER), key, "name"), F.lit("@"), domain))
         .when(value.rlike(r"^[+(]"), respelled(value, (DIGITS,), key, "phone", keep=code))
-        .when(value.rlike("^(?=.*[a-f])[0-9a-f]{32,}$"), respelled(value, HEX_DIGITS[:1], key, "key"))
-        .when(value.rlike("^(?=.*[A-F])[0-9A-F]{32,}$"), respelled(value, HEX_DIGITS[1:], key, "key"))
+        .when(value.rlike(f"^{HEX_KEY}$"), key_pseudonym(value, key))
         .when(value.rlike(f"^(?:{IP})$"), address_pseudonym(value, key))
         .when(value.rlike(f"^(?:{DATE})$"), date_pseudonym(value, key))
         .otherwise(with_card_pseudonyms(value, key))

@@ -62,6 +62,20 @@ def test_card_numbers_between_other_numbers(spark):
     assert [found[i] for i, _ in rows[-3:]] == [text for _, text in rows[-3:]]
 
 
+def test_hexadecimal_keys_of_any_length_and_case(spark):
+    # All keys here are made up for the test.
+    pick = random.Random(4)
+    keys = ["".join(pick.choices(digits, k=n)) for n in (32, 128, 129, 512, 5000) for digits in pseudonyms.HEX_DIGITS]
+    mixed = [a[: len(a) // 2] + b[len(b) // 2 :] for a, b in zip(keys[::2], keys[1::2])]
+    rows = [*enumerate([*keys, *mixed, *(m.lower() for m in mixed)])]
+    found = dict(pseudonyms.pseudonymised(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect())
+    for i, value in rows:
+        assert len(found[i]) == len(value) and set(found[i]) <= set("".join(pseudonyms.HEX_DIGITS))
+        assert all(found[i][at : at + 16] != value[at : at + 16] for at in range(0, len(value), 16))
+    assert all(found[i].islower() if i % 2 == 0 else found[i].isupper() for i in range(len(keys)))
+    assert [found[i].lower() for i in range(10, 15)] == [found[i] for i in range(15, 20)]
+
+
 def test_no_two_dates_share_a_pseudonym(spark):
     days = spark.range(2000).select(F.date_format(F.date_add(F.lit("1999-01-01").cast("date"), F.col("id").cast("int")), "dd.MM.yyyy").alias("text"))
     assert pseudonyms.pseudonymised(days, "key").distinct().count() == 2000
