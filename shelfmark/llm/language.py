@@ -33,6 +33,8 @@ BUCKETS = 1 << 16
 SMOOTHING = 0.05
 # A text counts as at most so many independent trigrams: they overlap and repeat.
 TEXT_WEIGHT = 60.0
+# Log odds for "all trigrams are equally probable" at which a text is in none of the languages.
+STRANGE = 5.0
 PRIOR_ROWS = 5.0  # rows of the wider group that weigh as much as own ones
 UNKNOWN = "und"
 
@@ -55,14 +57,26 @@ class TextModel:
     weights: np.ndarray  # BUCKETS x languages, float32
 
     def score(self, text: str | None) -> np.ndarray | None:
-        """Log likelihood of a whole text in each language; None without letters."""
+        """Log likelihood of a whole text in each language.
+
+        None without letters, and for a text in no language of the model.  Each of
+        its trigrams is judged by the language that has it most often, so a text
+        that mixes known languages isn't a strange one.
+        """
         found = trigrams(text)
         if not len(found):
             return None
         # In parts, so that a very long text needs no more memory than a short one.
         parts = range(0, len(found), BUCKETS)
-        total = sum(self.weights[found[at : at + BUCKETS]].sum(axis=0, dtype=np.float64) for at in parts)
-        return total / len(found) * (TEXT_WEIGHT * len(found) / (TEXT_WEIGHT + len(found)))
+        total, familiar = np.zeros(len(self.languages)), 0.0
+        for at in parts:
+            logs = self.weights[found[at : at + BUCKETS]]
+            total += logs.sum(axis=0, dtype=np.float64)
+            familiar += logs.max(axis=1).sum(dtype=np.float64)
+        weight = TEXT_WEIGHT / (TEXT_WEIGHT + len(found))
+        if weight * (familiar + len(found) * np.log(BUCKETS)) < -STRANGE:
+            return None
+        return total * weight
 
 
 def train(labelled: DataFrame, sample: int = TRAINING_DOCS) -> TextModel:
@@ -121,8 +135,9 @@ def identify(rows: DataFrame, model: TextModel, is_html: bool = False) -> DataFr
     ``rows`` has ``key`` (any column), ``text``, ``declared`` and the address as
     ``host, domain, suffix`` (strings, each may be null).  ``language`` is the
     most probable of the model's, ``confidence`` its probability.  A text
-    without letters, or any text if the model has no languages, is ``und`` with
-    confidence 0.  Evidence that a row lacks says nothing.
+    without letters or in none of these languages, or any text if the model has
+    no languages, is ``und`` with confidence 0.  Close relatives of a language
+    can pass for it.  Evidence that a row lacks says nothing.
     """
     n = len(model.languages)
 

@@ -125,6 +125,18 @@ def test_languages_on_held_out_documents(spark, data_root):
     assert right / total > 0.98
 
 
+def test_texts_in_a_language_without_labels_are_rejected(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang", "source")
+    # Texts made up for the test: strange ones, and short ones in the tables' invented languages.
+    strange = ["Вчера вечером мы долго гуляли по берегу реки и говорили о книгах.", "Привет, мир", "昨天晚上我们沿着河边走了很久，谈论今年夏天读过的书。"]
+    clean = ["That it.", "The", "Die der und", "Pachque çaneux et.", "Por ciga."]
+    rows = [(-1 - i, text, None, "web") for i, text in enumerate(strange + clean)]
+    more = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = corpus_pipeline.identify_language(spark, docs.unionByName(more), "")
+    assert {r.text for r in kept.filter("doc_id < 0").collect()} == set(clean)
+    assert kept.filter("doc_id >= 0").count() == docs.filter("text rlike '[a-zA-Z]'").count()
+
+
 def test_surroundings_decide_where_the_text_does_not(spark):
     model = language.TextModel(("de", "fr"), np.zeros((language.BUCKETS, 2), np.float32))
     model.weights[language.trigrams("xx"), 1] = 5.0
