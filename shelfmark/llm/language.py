@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.storage import TEXT_ROWS, rows_at_a_time, stored
 
-# Labelled documents the text model is trained on, about: a bounded sample.
+# Labelled documents of each language that the text model is trained on, about: a bounded sample.
 TRAINING_DOCS = 20_000
 FEWEST_LABELS = 10  # a language needs so many of them
 BUCKETS = 1 << 16
@@ -80,36 +80,36 @@ class TextModel:
 
 
 def train(labelled: DataFrame, sample: int = TRAINING_DOCS) -> TextModel:
-    """Fit the text model to ``labelled`` (``text, lang``), to ``sample`` rows at most, about.
+    """Fit the text model to ``labelled`` (``text, lang``), to about ``sample`` rows of each language at most.
 
-    Which rows are taken depends on their texts alone.  Rows without a text or
-    a label take no part.
+    Whether a language has enough labels is judged by all rows.  Which rows are
+    taken depends on their language and text alone.  Rows without a text or a
+    label take no part.
     """
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
-    share = min(1.0, sample / max(1, rows.count()))
-    chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    labels = stored(rows.groupBy("lang").agg(F.count("*").alias("labels")), "labels")
+    most = labels.agg(F.max("labels")).first()[0] or 0
+    known = labels.filter(F.col("labels") >= min(FEWEST_LABELS, most))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 32)) / float(1 << 32)
+    chosen = rows.join(F.broadcast(known), "lang").filter(place < sample / F.col("labels")).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
-        docs: dict[str, int] = {}
         for batch in batches:
             for lang, text in zip(*(batch.column(i).to_pylist() for i in range(2))):
                 own = counts.setdefault(lang, np.zeros(BUCKETS, np.int64))
                 np.add.at(own, trigrams(text), 1)
-                docs[lang] = docs.get(lang, 0) + 1
         for lang, own in counts.items():
-            at = np.append(np.flatnonzero(own), BUCKETS)  # the last stands for the documents
-            n = np.append(own[at[:-1]], docs[lang])
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at)), pa.array(at), pa.array(n)], ["lang", "at", "n"])
+            at = np.flatnonzero(own)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), pa.array(at), pa.array(own[at])], ["lang", "at", "n"])
 
     counted = chosen.mapInArrow(count, "lang string, at long, n long").groupBy("lang", "at").agg(F.sum("n").alias("n"))
     with rows_at_a_time(labelled.sparkSession, TEXT_ROWS):
         table = counted.toPandas()  # bounded by the sample
-    docs = table[table["at"] == BUCKETS].set_index("lang").n
-    languages = tuple(sorted(docs[docs >= min(FEWEST_LABELS, docs.max())].index)) if len(docs) else ()
+    languages = tuple(sorted(table.lang.unique()))
     weights = np.full((BUCKETS, len(languages)), SMOOTHING)
     for i, language in enumerate(languages):
-        own = table[(table.lang == language) & (table["at"] < BUCKETS)]
+        own = table[table.lang == language]
         weights[own["at"], i] += own.n
     return TextModel(languages, np.log(weights / weights.sum(axis=0)).astype(np.float32))
 

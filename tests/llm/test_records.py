@@ -137,6 +137,12 @@ def test_texts_in_a_language_without_labels_are_rejected(spark, data_root):
     assert kept.filter("doc_id >= 0").count() == docs.filter("text rlike '[a-zA-Z]'").count()
 
 
+def test_rare_languages_stay_in_the_model_of_a_large_table(spark):
+    labels = F.when(F.col("id") % 500 == 0, "fr").when(F.col("id") == 1, "es").otherwise("en")
+    docs = spark.range(20_000).select(labels.alias("lang"), F.concat(F.lit("text "), F.col("id")).alias("text"))
+    assert language.train(docs, sample=100).languages == ("en", "fr")
+
+
 def test_surroundings_decide_where_the_text_does_not(spark):
     model = language.TextModel(("de", "fr"), np.zeros((language.BUCKETS, 2), np.float32))
     model.weights[language.trigrams("xx"), 1] = 5.0
