@@ -11,6 +11,7 @@ then written in one canonical form.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MARKER = re.compile(r"^\s*(?:#{1,4}\s*|\*\*|\[|<\|?)?\s*([A-Za-z][A-Za-z ]{0,19}?)\s*(?:\*\*\s*:|:\s*\*\*|\|?>|\]\s*:?|:)\s*")
+CLOSING_TAG = re.compile(r"</([A-Za-z]+)>")
 # Words that name a speaker; any other marker is of kind "name".
 SPEAKERS = {
     "user": ("user", "human", "question", "q", "customer", "me"),
@@ -116,16 +118,36 @@ def fit_roles(labelled: DataFrame) -> RoleModel:
     )
 
 
+def without_markers(turns: list[dict]) -> list[dict]:
+    """``turns`` without the markers they begin with.
+
+    "Translate this:" or "<div>" looks like a marker but is text.  A marker is a
+    word for a speaker, or a name that begins several turns, if no such word
+    marks turns of the same role and no closing tag goes with it.
+    """
+    found = [MARKER.match(turn["text"].split("\n", 1)[0]) for turn in turns]
+    names = [marker[1].lower() if marker else None for marker in found]
+    times = Counter(names)
+    marked = {turn["role"] for turn, name in zip(turns, names) if name in KINDS}
+    tags = {tag.lower() for turn in turns for tag in CLOSING_TAG.findall(turn["text"])}
+    return [
+        turn | {"text": turn["text"][marker.end() :]}
+        if marker and (name in KINDS or times[name] > 1 and turn["role"] not in marked and name not in tags)
+        else turn
+        for turn, marker, name in zip(turns, found, names)
+    ]
+
+
 def turns_of(text: str | None, model: RoleModel) -> list[dict]:
     """The turns of a transcript, without markers and surrounding blank space."""
     turns: list[dict] = []
     lines = text.split("\n") if text and text.strip() else []
     for line, (role, begins) in zip(lines, model.roles(lines)):
         if begins or not turns or turns[-1]["role"] != role:
-            turns.append({"role": role, "text": MARKER.sub("", line, count=1)})
+            turns.append({"role": role, "text": line})
         else:
             turns[-1]["text"] += "\n" + line
-    return [turn | {"text": turn["text"].strip()} for turn in turns]
+    return [turn | {"text": turn["text"].strip()} for turn in without_markers(turns)]
 
 
 def rendered(turns: list[dict]) -> str:

@@ -170,6 +170,19 @@ def test_transcript_roles_and_rendering(spark):
     assert found[98].turns == found[99].turns == [] and found[99].rendered == ""
 
 
+def test_openings_that_look_like_markers_stay(spark):
+    # Made-up chat turns: marker and text.
+    openings = ["Translate this: good morning", "<div>hello</div>", "Note: it is late", "Translate this: good night", "x > 3 holds", "Me\n> quoted"]
+    plain = [("User: ", "Hello?"), ("AI: ", "Hi.")]
+    chats = [[*plain, ("", text), ("AI: ", "Done."), ("", openings[0]), ("AI: ", "Done.")] for text in openings]
+    chats.append([("Ann Lee: ", "Hello?"), ("Bob: ", "Note: I am late."), ("Ann Lee: ", "Why?"), ("Bob: ", "Rain.")])
+    lines = lambda chat: [("+" * (k == 0) + ("user", "assistant")[n % 2]) for n, (_, t) in enumerate(chat) for k in range(t.count("\n") + 1)]
+    rows = [(i, "\n".join(m + t for m, t in chat), lines(chat)) for i, chat in enumerate(chats)]
+    table = spark.createDataFrame(rows, "key long, text string, line_roles array<string>")
+    found = {r.key: r.turns for r in transcripts.parse_transcripts(table, transcripts.fit_roles(table)).collect()}
+    assert [[t.text for t in found[i]] for i in range(len(chats))] == [[text for _, text in chat] for chat in chats]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_pipeline_keeps_columns_and_drops_copies(spark, data_root, folder):
     docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet")
