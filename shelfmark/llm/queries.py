@@ -12,7 +12,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm import decontamination, language, packing, pseudonyms, simhash, token_store, topk, warc
+from shelfmark.llm import decontamination, divergence, language, negatives, packing, pseudonyms, simhash, token_store, topk, warc
 from shelfmark.llm.storage import TEXT_ROWS, stored
 from shelfmark.session import new_work_dir
 
@@ -104,3 +104,20 @@ def page_languages(spark: SparkSession, root: str) -> DataFrame:
         *language.address_parts("url"),
     )
     return language.identify(pages, model, is_html=True).withColumnRenamed("key", "page_id")
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, by label.
+
+    One label in seven is moved on to the next, as noisy labels would be.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet").select(
+        "vec_id", moved.alias("label"), topk.quantised(F.col("embedding")).alias("weights")
+    )
+    return negatives.hard_negatives(vectors, vectors.filter(F.col("vec_id") % 100 == 0))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far apart the sources of each language are in their use of words, and by which words."""
+    return divergence.source_divergence(spark.read.parquet(f"{root}/documents.parquet"))
