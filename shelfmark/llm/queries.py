@@ -12,7 +12,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm import decontamination, divergence, language, negatives, packing, pseudonyms, simhash, token_store, topk, warc
+from shelfmark.llm import decontamination, divergence, language, language_model, negatives, packing, pseudonyms, simhash, token_store, topk, warc
 from shelfmark.llm.storage import TEXT_ROWS, stored
 from shelfmark.session import new_work_dir
 
@@ -121,3 +121,9 @@ def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
 def source_divergence(spark: SparkSession, root: str) -> DataFrame:
     """How far apart the sources of each language are in their use of words, and by which words."""
     return divergence.source_divergence(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How probable each document's text is, under a model learned from six in seven of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return language_model.text_scores(spark.read.parquet(f"{root}/documents.parquet"), held_out)
