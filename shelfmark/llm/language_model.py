@@ -30,7 +30,7 @@ from shelfmark.llm.storage import TEXT_ROWS, stored
 CLASSES = 2048
 DIMENSIONS = 32
 ROUNDS = 4  # of averaging; a training text belongs to one of them
-BATCH = 4096  # words
+BATCH = 8192  # words
 NOISE = 32  # noise words, shared by a batch
 STEP = 0.03
 
@@ -225,7 +225,9 @@ def _add_rows(target: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    x = np.exp(-x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
 def learn(model: Model, squares: np.ndarray, share: np.ndarray, words: np.ndarray, one: np.ndarray, two: np.ndarray, noise: np.ndarray) -> None:
@@ -233,18 +235,26 @@ def learn(model: Model, squares: np.ndarray, share: np.ndarray, words: np.ndarra
 
     ``squares`` are the sums of squared gradients, which set the size of each value's step.
     """
+    # Equal rows of three words have equal gradients, so each is worked out once.
+    rows, times = np.unique((one * model.classes + two) * model.classes + words, return_counts=True)
+    before, words = np.divmod(rows, model.classes)
+    one, two = np.divmod(before, model.classes)
+    times = times.astype(np.float32)
     step = Model(np.zeros_like(model.values), model.classes, model.dimensions)
     expected = np.log(share * len(noise)).astype(np.float32)
-    near, far, after = model.before[one], model.before[two], model.after[words]
+    near, far, after, others = model.before[one], model.before[two], model.after[words], model.after[noise]
     context = near * model.places[0] + far * model.places[1]
-    real = 1 - _sigmoid((context * after).sum(axis=1) + model.bias[words] - expected[words])
-    false = -_sigmoid(context @ model.after[noise].T + model.bias[noise] - expected[noise])
-    pull = real[:, None] * after + false @ model.after[noise]
+    real = times * (1 - _sigmoid(np.einsum("ij,ij->i", context, after) + model.bias[words] - expected[words]))
+    false = _sigmoid(context @ others.T + (model.bias[noise] - expected[noise]))
+    false *= -times[:, None]
+    after *= real[:, None]
+    after += false @ others  # the gradient of the context
     _add_rows(step.after, words, real[:, None] * context)
     _add_rows(step.after, noise, false.T @ context)
     step.bias += np.bincount(words, real, model.classes) + np.bincount(noise, false.sum(axis=0), model.classes)
-    _add_rows(step.before, np.concatenate([one, two]), np.concatenate([pull * place for place in model.places]))
-    step.places[:] = (pull * near).sum(axis=0), (pull * far).sum(axis=0)
+    step.places[:] = np.einsum("ij,ij->j", after, near), np.einsum("ij,ij->j", after, far)
+    _add_rows(step.before, one, after * model.places[0])
+    _add_rows(step.before, two, after * model.places[1])
     squares += step.values**2
     model.values += STEP * step.values / np.sqrt(squares)
 
