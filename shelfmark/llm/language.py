@@ -28,7 +28,6 @@ from shelfmark.llm.storage import TEXT_ROWS, rows_at_a_time, stored
 
 # Labelled documents of each language that the text model is trained on, about: a bounded sample.
 TRAINING_DOCS = 20_000
-FEWEST_LABELS = 10  # a language needs so many of them
 BUCKETS = 1 << 16
 SMOOTHING = 0.05
 # A text counts as at most so many independent trigrams: they overlap and repeat.
@@ -82,16 +81,14 @@ class TextModel:
 def train(labelled: DataFrame, sample: int = TRAINING_DOCS) -> TextModel:
     """Fit the text model to ``labelled`` (``text, lang``), to about ``sample`` rows of each language at most.
 
-    Whether a language has enough labels is judged by all rows.  Which rows are
-    taken depends on their language and text alone.  Rows without a text or a
+    Every labelled language is in the model.  Which rows are taken depends on their
+    language and text alone.  Rows without a text or a
     label take no part.
     """
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     labels = stored(rows.groupBy("lang").agg(F.count("*").alias("labels")), "labels")
-    most = labels.agg(F.max("labels")).first()[0] or 0
-    known = labels.filter(F.col("labels") >= min(FEWEST_LABELS, most))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 32)) / float(1 << 32)
-    chosen = rows.join(F.broadcast(known), "lang").filter(place < sample / F.col("labels")).select("lang", "text")
+    chosen = rows.join(F.broadcast(labels), "lang").filter(place < sample / F.col("labels")).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}

@@ -10,9 +10,10 @@ Replaced are:
 
 - payment card numbers of 13 to 19 digits that pass the Luhn check, also between
   other numbers (the first digit stays, the check digit is made anew);
-- telephone numbers in international format (the country code stays);
+- telephone numbers in international format (the country code stays), and
+  telephone and social security numbers as 415-555-0134 and 078-05-1120;
 - IPv4 addresses whose octets are all in range;
-- calendar dates from 1801 on, as 2024-02-29, 29.02.2024 or 29/02/2024 (the
+- calendar dates from 1801 on, as 2024-02-29, 29.02.2024, 29/02/2024 or 02/29/2024 (the
   century, counted from years that end in 01, stays);
 - hexadecimal keys of 32 digits or more, in lower, upper or mixed case;
 - the part before the @ of e-mail addresses (letter for letter, digit for digit).
@@ -32,21 +33,26 @@ ROUNDS = 8
 CENTURY_DAYS, DATE_RADICES = 36525, (75, 487)
 FIRST_DAY = "1901-01-01"
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
+# A domain has 127 labels at most.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.){1,126}[A-Za-z]{2,}"
 HEX_KEY = r"(?<![0-9A-Za-z])(?=[0-9]*[A-Fa-f])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,}+(?![0-9A-Za-z])"
 PHONE = r"(?:\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}|\+[0-9]{1,3}[ .-]?\(?[0-9]{1,4}\)?(?:[ .-]?[0-9]{2,4}){2,4})(?![0-9])"
+# Telephone and social security numbers as written in North America.
+NATIONAL = r"(?<![0-9-])[0-9]{3}-(?:[0-9]{3}|[0-9]{2})-[0-9]{4}(?![0-9]|-[0-9])"
 IP = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])"
 DATE = r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9]|[./-][0-9])"
 # Groups of digits, 13 digits or more in all, up to a value of another kind.
 GROUP = r"[0-9]++(?!\.[0-9])"
-NUMBERS = rf"(?<![0-9.+-])(?=(?:[0-9][ -]?){{12}}[0-9]){GROUP}(?:(?:-| (?!{EMAIL}|{HEX_KEY}|{DATE})){GROUP})*+"
+NUMBERS = rf"(?<![0-9+])(?<![0-9][.-])(?=(?:[0-9][ -]?){{12}}[0-9]){GROUP}(?:(?:-| (?!{EMAIL}|{HEX_KEY}|{DATE})){GROUP})*+"
 # Most cards have so many digits for their first ones.
 USUAL_CARD = r"^(?:(?:2[2-7]|35|[4-6][0-9])[0-9]{14}|3[47][0-9]{13}|3[0689][0-9]{12})$"
+# How the digits of a card are grouped: not at all, 4-4-4-4, 4-4-4-4-3, 4-6-5 or 4-6-4.
+CARD_LAYOUT = r"^(?:[0-9]+|[2-6][0-9]{3}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?:\1[0-9]{3})?|3[0-9]{3}([ -])[0-9]{6}\2[0-9]{4,5})$"
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 HEX_DIGITS = ("0123456789abcdef", "0123456789ABCDEF")
 # Long keys are permuted in parts of 128 digits, the last of up to 255.
 KEY_PART = ".{128}(?=.{128})|.+"
-ANY = "|".join(f"(?:{pattern})" for pattern in (EMAIL, HEX_KEY, PHONE, DATE, IP, NUMBERS))
+ANY = "|".join(f"(?:{pattern})" for pattern in (EMAIL, HEX_KEY, PHONE, NATIONAL, DATE, IP, NUMBERS))
 
 
 def bound(value: Column, result: Callable[[Column], Column]) -> Column:
@@ -125,16 +131,16 @@ def card_pseudonym(number: Column, key: str) -> Column:
 def with_card_pseudonyms(numbers: Column, key: str) -> Column:
     """A match of ``NUMBERS`` with each card number in it replaced.
 
-    A card number is any row of whole groups that has the digits and passes the
-    check.  Where two overlap, the one of a usual length goes first, then the earlier.
+    A card number is a row of whole groups as on a card that has the digits and
+    passes the check.  Where two overlap, the one of a usual length goes first, then the earlier.
     """
 
     def card_at(parts: Column, i: Column) -> Column:
         """Where the card number that begins with part ``i`` ends; null if none does."""
-        ends = F.sequence(i + 1, F.least(i + 37, F.size(parts)), F.lit(2))  # a blank or hyphen between groups
-        rows = F.transform(
-            ends, lambda end: F.struct(end.alias("end"), F.regexp_replace(F.array_join(F.slice(parts, i + 1, end - i), ""), "[ -]", "").alias("digits"))
-        )
+        ends = F.sequence(i + 1, F.least(i + 9, F.size(parts)), F.lit(2))  # a blank or hyphen between groups
+        rows = F.transform(ends, lambda end: F.struct(end.alias("end"), F.array_join(F.slice(parts, i + 1, end - i), "").alias("digits")))
+        rows = F.filter(rows, lambda r: r["digits"].rlike(CARD_LAYOUT))
+        rows = F.transform(rows, lambda r: F.struct(r["end"].alias("end"), F.regexp_replace(r["digits"], "[ -]", "").alias("digits")))
         valid = F.filter(rows, lambda r: F.length(r["digits"]).between(13, 19) & (luhn_sum(r["digits"], first_weight=1) == 0))
         ranked = F.transform(valid, lambda r: F.struct(r["digits"].rlike(USUAL_CARD).alias("usual"), r["end"].alias("end"), i.alias("start")))
         return F.array_max(ranked)
@@ -173,7 +179,7 @@ def address_pseudonym(address: Column, key: str) -> Column:
 
 def date_pseudonym(text: Column, key: str) -> Column:
     found = []
-    for pattern in ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy"):
+    for pattern in ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy"):
         day = F.try_to_date(text, pattern)
         since = F.datediff(day, F.lit(FIRST_DAY).cast("date"))
         within = F.pmod(since, F.lit(CENTURY_DAYS))
@@ -194,6 +200,7 @@ def pseudonym(value: Column, key: str) -> Column:
     return (
         F.when(value.contains("@"), F.concat(respelled(name, (DIGITS, LOWER, UPPER), key, "name"), F.lit("@"), domain))
         .when(value.rlike(r"^[+(]"), respelled(value, (DIGITS,), key, "phone", keep=code))
+        .when(value.rlike(f"^{NATIONAL}$"), respelled(value, (DIGITS,), key, "phone"))
         .when(value.rlike(f"^{HEX_KEY}$"), key_pseudonym(value, key))
         .when(value.rlike(f"^(?:{IP})$"), address_pseudonym(value, key))
         .when(value.rlike(f"^(?:{DATE})$"), date_pseudonym(value, key))

@@ -7,6 +7,7 @@ import gzip
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -62,6 +63,28 @@ def test_card_numbers_between_other_numbers(spark):
     assert [found[i] for i, _ in rows[-3:]] == [text for _, text in rows[-3:]]
 
 
+def test_rows_of_short_numbers_are_no_cards(spark):
+    pick = random.Random(9)
+    rows = [(i, " ".join(str(pick.randint(10 ** (n - 1), 10**n - 1)) for _ in range(24 // n))) for n in (2, 3) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(pseudonyms.pseudonymised(docs, "key").collect()) == sorted(rows)
+
+
+def test_forms_in_running_text(spark):
+    # All values here are made up for the test.
+    values = ["No.4111111111111111", "card-4111111111111111", "3782 822463 10005", "415-555-0134", "078-05-1120", "12/25/1990"]
+    docs = spark.createDataFrame([*enumerate(values)], "doc_id long, text string")
+    for i, text in pseudonyms.pseudonymised(docs, "key").collect():
+        assert text != values[i] and re.sub("[0-9]", "0", text) == re.sub("[0-9]", "0", values[i])
+
+
+def test_long_runs_of_one_pattern_do_no_harm(spark):
+    texts = ["x@" + "a." * 500_000, "x@" + "ab." * 300_000 + "com", "1 " * 100_000, "1.2." * 50_000, "12-" * 50_000, "+1 " * 50_000]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = dict(pseudonyms.pseudonymised(docs, "key").collect())
+    assert [len(found[i]) for i in range(len(texts))] == [*map(len, texts)]
+
+
 def test_hexadecimal_keys_of_any_length_and_case(spark):
     # All keys here are made up for the test.
     pick = random.Random(4)
@@ -140,7 +163,7 @@ def test_texts_in_a_language_without_labels_are_rejected(spark, data_root):
 def test_rare_languages_stay_in_the_model_of_a_large_table(spark):
     labels = F.when(F.col("id") % 500 == 0, "fr").when(F.col("id") == 1, "es").otherwise("en")
     docs = spark.range(20_000).select(labels.alias("lang"), F.concat(F.lit("text "), F.col("id")).alias("text"))
-    assert language.train(docs, sample=100).languages == ("en", "fr")
+    assert language.train(docs, sample=100).languages == ("en", "es", "fr")
 
 
 def test_surroundings_decide_where_the_text_does_not(spark):
