@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.functions.money import DEFAULT_RATE
-from shelfmark.operators import approx, contacts, fines, models, reports, reviews, search
+from shelfmark.operators import approx, contacts, fines, lending, models, overpayments, reports, reviews, search
 from shelfmark.sources.tables import read_table
 
 
@@ -191,3 +191,23 @@ def fine_nonpayment_model(spark: SparkSession, root: str) -> DataFrame:
 def item_demand_forecast(spark: SparkSession, root: str, horizon: int = 12) -> DataFrame:
     """Weekly loans per item type forecast for the weeks after the data."""
     return models.item_demand_forecast(read_table(spark, root, "loans"), read_table(spark, root, "catalogue"), horizon)
+
+
+def also_borrowed_items(spark: SparkSession, root: str, k: int = 10, min_members: int = 2) -> DataFrame:
+    """Per catalogue item, the ``k`` others that most of its borrowers also borrowed."""
+    return lending.also_borrowed_items(read_table(spark, root, "loans"), read_table(spark, root, "catalogue"), k, min_members)
+
+
+def double_lent_items(spark: SparkSession, root: str) -> DataFrame:
+    """Loans of items that another member still had out."""
+    return lending.double_lent_items(read_table(spark, root, "loans"))
+
+
+def expected_return_dates(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """When each open loan will probably come back."""
+    return lending.expected_return_dates(read_table(spark, root, "loans"), as_of)
+
+
+def allocate_overpayments(spark: SparkSession, root: str) -> DataFrame:
+    """Which open fines each member's overpayments can cover, oldest first."""
+    return overpayments.allocate_overpayments(read_table(spark, root, "fine_repayments"), read_table(spark, root, "loans"))

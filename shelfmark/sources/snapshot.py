@@ -15,9 +15,10 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.schema import KEYS
 from shelfmark.session import new_work_dir
 from shelfmark.sources.fs import path_exists, read_text, remove_own, write_text
-from shelfmark.sources.tables import MANIFEST, read_table, snapshot_chain, table_path
+from shelfmark.sources.tables import MANIFEST, read_table, resolve_table, snapshot_chain, table_path
 
 
 def write_snapshot(
@@ -32,8 +33,9 @@ def write_snapshot(
 ) -> str:
     """Write ``tables`` together under a new folder and return its path.
 
-    ``high_water`` records the last issued key of each table, so later key
-    assignment never reuses the key of a deleted row.  ``check`` gets the folder
+    The manifest records the last issued key of each table, so later key
+    assignment never reuses the key of a deleted row: that in ``high_water``, or
+    else the last one issued for the same table of ``base``.  ``check`` gets the folder
     once all tables are written; if it raises, there is no snapshot.
     """
     target = path or new_work_dir(spark, purpose)
@@ -44,9 +46,13 @@ def write_snapshot(
             df.write.mode("errorifexists").parquet(table_path(target, name))
         if check:
             check(target)
+        marks = dict(high_water or {})
+        for name in set(tables) & set(KEYS) - set(marks) if base else ():
+            if path_exists(spark, resolve_table(spark, base, name)):
+                marks[name] = last_issued_key(spark, base, name, read_table(spark, base, name), KEYS[name])
         manifest = {
             "tables": sorted(tables),
-            "high_water": dict(high_water or {}),
+            "high_water": marks,
             # Tables this snapshot does not hold are read from here.
             "base": base.rstrip("/") if base else None,
             **dict(extra or {}),
