@@ -45,6 +45,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--snapshot", help="folder for the snapshot of a job that changes data")
     parser.add_argument("--state", help="checkpoint and output folder of a streaming job")
     parser.add_argument("--checkouts", help="Parquet table of the checkouts to record")
+    parser.add_argument("--batch", help="Parquet table of the repayments or delivered items to record")
+    parser.add_argument("--before", help="folder of the older snapshot to compare with")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -67,10 +69,13 @@ def main(argv: list[str] | None = None) -> int:
         kwargs["out"] = args.snapshot
     if args.state and "state_dir" in params:
         kwargs["state_dir"] = args.state
-    if "checkouts" in params:
-        if not args.checkouts:
-            parser.error(f"{args.job} needs --checkouts")
-        kwargs["checkouts"] = args.checkouts
+    for name in ("checkouts", "batch"):
+        if name in params:
+            if not getattr(args, name):
+                parser.error(f"{args.job} needs --{name}")
+            kwargs[name] = getattr(args, name)
+    if args.before and "before" in params:
+        kwargs["before"] = args.before
 
     spark = build_session(app_name=f"shelfmark-{args.job}", root=args.root)
     result = fn(spark, args.root, **kwargs)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.money import DEFAULT_RATE
 from shelfmark.operators import checkouts as checkout_ops
 from shelfmark.operators import members as member_ops
-from shelfmark.operators import fines, removal, returns, upkeep
+from shelfmark.operators import deliveries, fines, removal, repayments, returns, upkeep
 from shelfmark.operators.dedupe import distinct_rows
 from shelfmark.operators.identity import assign_identity as assign_identity_op
 from shelfmark.operators.identity import high_water
@@ -99,6 +99,30 @@ def record_checkouts(spark: SparkSession, root: str, checkouts: DataFrame | str,
     return _read_back(spark, snapshot, "checkouts")
 
 
+# ---------------------------------------------------------------- catalogue
+
+
+def add_catalogue_items(spark: SparkSession, root: str, batch: DataFrame | str, out: str | None = None) -> DataFrame:
+    """Append a delivery of items to the catalogue under new keys, turning away texts too long for their columns.
+
+    ``batch`` (a DataFrame or the path of a Parquet table) has ``delivery_id`` and the catalogue's columns
+    but for ``item_id``.  Returns each item with its new key or its ``rejected_column``.
+    """
+    catalogue = read_table(spark, root, "catalogue")
+    last = last_issued_key(spark, root, "catalogue", catalogue, "item_id")
+    delivery = spark.read.parquet(batch) if isinstance(batch, str) else batch
+    outcomes = deliveries.add_catalogue_items(delivery, last)
+    accepted = outcomes.filter("rejected_column is null").select(*catalogue.columns)
+    snapshot = write_snapshot(
+        spark,
+        {"catalogue": catalogue.unionByName(accepted), "delivered_items": outcomes},
+        path=out, base=root,
+        purpose="add-items",
+        high_water={"catalogue": max(last, high_water(accepted, "item_id"))},
+    )
+    return _read_back(spark, snapshot, "delivered_items")
+
+
 # ---------------------------------------------------------------- returns
 
 
@@ -235,6 +259,27 @@ def issue_missing_fines(
     return _read_back(spark, snapshot, "issued_fines")
 
 
+def record_repayments(
+    spark: SparkSession, root: str, batch: DataFrame | str, as_of=None, out: str | None = None
+) -> DataFrame:
+    """Record a batch of repayments on the fines they pay, and keep those that pay none.
+
+    ``batch`` (a DataFrame or the path of a Parquet table) has ``payment_id, loan_id, amount_repaid,
+    date_of_repayment, repayment_method``.  Returns the fines afterwards.  Batches that follow each other in
+    time can be recorded one by one or together.
+    """
+    existing = read_table(spark, root, "fine_repayments")
+    payments = spark.read.parquet(batch) if isinstance(batch, str) else batch
+    matched, unknown = repayments.split_repayments(payments, existing)
+    snapshot = write_snapshot(
+        spark,
+        {"fine_repayments": repayments.record_repayments(existing, matched, as_of), "unknown_repayments": unknown},
+        path=out, base=root,
+        purpose="record-repayments",
+    )
+    return read_table(spark, snapshot, "fine_repayments")
+
+
 def nightly_update(
     spark: SparkSession, root: str, as_of=None, rate: Decimal | str = DEFAULT_RATE, out: str | None = None
 ) -> DataFrame:

@@ -8,12 +8,16 @@ reporting moment (2025-01-01 12:00:00) and the daily fine rate of 0.10.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmark.functions.money import DEFAULT_RATE
-from shelfmark.operators import approx, contacts, fines, lending, models, overpayments, reports, reviews, search
-from shelfmark.sources.tables import read_table
+from shelfmark.operators import approx, contacts, differences, fines, lending, levels, matching, models, overpayments, reports, reviews, search
+from shelfmark.operators.dedupe import distinct_loans
+from shelfmark.schema import KEYS
+from shelfmark.sources.tables import manifest_of, read_table
 
 
 def catalogue_search(spark: SparkSession, root: str, pattern: str | None = search.DEFAULT_PATTERN) -> DataFrame:
@@ -211,3 +215,33 @@ def expected_return_dates(spark: SparkSession, root: str, as_of=None) -> DataFra
 def allocate_overpayments(spark: SparkSession, root: str) -> DataFrame:
     """Which open fines each member's overpayments can cover, oldest first."""
     return overpayments.allocate_overpayments(read_table(spark, root, "fine_repayments"), read_table(spark, root, "loans"))
+
+
+def likely_duplicate_members(spark: SparkSession, root: str) -> DataFrame:
+    """Applications (``record`` is their ``seq``) by people who are probably members already."""
+    applicants = read_table(spark, root, "applicants").withColumnRenamed("seq", "record")
+    return matching.likely_duplicates(applicants, read_table(spark, root, "members"))
+
+
+def snapshot_differences(
+    spark: SparkSession, root: str, before: str | None = None, tables: tuple[str, ...] = ("members", "loans")
+) -> DataFrame:
+    """Rows and columns of ``tables`` that differ between the folder ``before`` and ``root``.
+
+    By default ``before`` is the folder that the snapshot ``root`` was made from.
+    """
+    before = before or (manifest_of(spark, root) or {}).get("base")
+    if not before:
+        raise ValueError(f"{root} isn't a snapshot made from another folder; name the one to compare it with")
+    found = []
+    for table in tables:
+        old, new = (read_table(spark, folder, table) for folder in (before, root))
+        if table == "loans":
+            old, new = distinct_loans(old), distinct_loans(new)
+        found.append(differences.row_differences(old, new, KEYS[table]).select(F.lit(table).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def lending_level_changes(spark: SparkSession, root: str, min_weeks: int = 13) -> DataFrame:
+    """Weeks in which the lending of each item type moved to a lastingly different level."""
+    return levels.lending_level_changes(read_table(spark, root, "loans"), read_table(spark, root, "catalogue"), min_weeks)
