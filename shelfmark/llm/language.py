@@ -16,7 +16,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -116,13 +115,22 @@ def html_text(html: str | None) -> str:
     return TAGS.sub(" ", html or "")
 
 
-def _smoothed(counts: list[Column], n: int, own: Column) -> list[Column]:
-    """Shares of ``n`` languages in the narrowest group, each level smoothed with the wider one before."""
-    shares = [F.lit(1.0 / n)] * n
+def _each(values: Column, result) -> Column:
+    """``result`` of every element and its place."""
+    return F.transform(values, lambda value, i: result(value, i))
+
+
+def _smoothed(counts: list[Column], n: int, own: Column) -> Column:
+    """Shares of ``n`` languages in the narrowest group, each level smoothed with the wider one before.
+
+    The row's own text, in language ``own``, doesn't count.
+    """
+    shares = F.array_repeat(F.lit(1.0 / n), n)
     for level in counts:
-        others = [F.get(level, F.lit(i)) - (own == i).cast("int") for i in range(n)]
-        total = reduce(Column.__add__, others) + PRIOR_ROWS
-        shares = [(other + PRIOR_ROWS * share) / total for other, share in zip(others, shares)]
+        others = _each(level, lambda votes, i: votes - (own == i).cast("int"))
+        total = F.aggregate(others, F.lit(0).cast("long"), lambda a, b: a + b) + PRIOR_ROWS
+        both = F.zip_with(others, shares, lambda other, share: other + PRIOR_ROWS * share)
+        shares = F.get(F.transform(F.array(F.struct(both.alias("both"), total.alias("total"))), lambda r: F.transform(r["both"], lambda x: x / r["total"])), F.lit(0))
     return shares
 
 
@@ -177,13 +185,11 @@ def identify(rows: DataFrame, model: TextModel, is_html: bool = False) -> DataFr
     shares = _smoothed(
         [F.array(*map(F.lit, total)), F.col("suffix_votes"), F.col("domain_votes"), F.col("host_votes")], n, F.col("best")
     )
-    logs = []
-    for i, share in enumerate(shares):
-        # Of the texts in this language, the part that declares what this row does.
-        others = F.get("declared_votes", F.lit(i)) - (F.col("best") == i).cast("int")
-        told = F.log((others + 0.5) / F.lit(float(total[i]) + 1.0))
-        logs.append(F.get("scores", F.lit(i)) + F.log(share) + F.coalesce(told, F.lit(0.0)))
-    fused = evidence.withColumn("logs", F.array(*logs))
+    # Of the texts in each language, the part that declares what this row does.
+    others = _each(F.col("declared_votes"), lambda votes, i: votes - (F.col("best") == i).cast("int"))
+    told = F.zip_with(others, F.array(*map(F.lit, total)), lambda votes, all_votes: F.log((votes + 0.5) / (all_votes.cast("double") + 1.0)))
+    logs = F.zip_with("scores", shares, lambda score, share: score + F.log(share))
+    fused = evidence.withColumn("logs", F.when(told.isNull(), logs).otherwise(F.zip_with(logs, told, lambda a, b: a + b)))
     top = F.array_max("logs")
     mass = F.aggregate(F.transform("logs", lambda x: F.exp(x - top)), F.lit(0.0), lambda a, b: a + b)
     names = F.array(*map(F.lit, model.languages))

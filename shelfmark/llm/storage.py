@@ -40,6 +40,14 @@ def stored(df: DataFrame, purpose: str, python_rows: int | None = None, **option
     return spark.read.schema(df.schema).parquet(path)
 
 
+def in_tasks(rows: DataFrame, *columns: str, most: int = 10_000) -> DataFrame:
+    """``rows``, each of which stands for much work, dealt by ``columns`` to about as many tasks.
+
+    Spark would put them all into one, as it judges by their own small size.
+    """
+    return rows.repartition(min(most, max(1, rows.count())), *columns)
+
+
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a folder named by URI or by plain path."""
     return fs.FileSystem.from_uri(uri)

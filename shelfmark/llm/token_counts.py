@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfmark.llm.storage import open_folder, stored
+from shelfmark.llm.storage import in_tasks, open_folder, stored
 
 BLOCK_BYTES = 32 << 20
 READ_BYTES = 1 << 20
@@ -52,14 +52,16 @@ def count_tokens(
 
     schema = "file string, first long, n long, ends array<long>"
     # One row a block: a task may take several, and a large file is many tasks.
-    found = stored(blocks.repartition("path", "first").mapInArrow(scan, schema), "separators")
+    found = stored(in_tasks(blocks, "path", "first").mapInArrow(scan, schema), "separators")
     earlier = Window.partitionBy("file").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    scanned = found.select(
+    # All blocks of a file meet here, each with two numbers only.
+    before = found.select("file", "first", F.size("ends").alias("found"), F.array_max("ends").alias("last")).select(
         "file",
-        "ends",
-        F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)).alias("documents"),
-        F.coalesce(F.max(F.array_max("ends")).over(earlier) + 1, F.lit(0)).alias("open"),
+        "first",
+        F.coalesce(F.sum("found").over(earlier), F.lit(0)).alias("documents"),
+        F.coalesce(F.max("last").over(earlier) + 1, F.lit(0)).alias("open"),
     )
+    scanned = found.join(before, ["file", "first"])
     closed = scanned.select("file", "documents", "open", "ends", F.posexplode("ends").alias("nth", "end")).select(
         "file",
         (F.col("documents") + F.col("nth")).alias("document"),

@@ -20,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm.storage import open_folder, stored
+from shelfmark.llm.storage import in_tasks, open_folder, stored
 
 GZIP = 16 + zlib.MAX_WBITS
 READ_BYTES = 1 << 20
+TASK_BYTES = 1 << 26  # of archives that one task reads back
 END = b"\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX_SCHEMA = "file string, offset long, length long"
@@ -150,7 +151,7 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["file", "offset", "length"])
 
     # A file a task: each is one stream, which only one task can inflate.
-    return stored(archives.repartition("file").mapInArrow(rewrite, INDEX_SCHEMA), "archive-index")
+    return stored(in_tasks(archives, "file").mapInArrow(rewrite, INDEX_SCHEMA), "archive-index")
 
 
 RECORD_SCHEMA = (
@@ -189,4 +190,6 @@ def read_records(index: DataFrame) -> DataFrame:
                     found.append(parse_record(zlib.decompress(source.read_at(row["length"], row["offset"]), GZIP)))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names)
 
-    return index.mapInArrow(read, RECORD_SCHEMA)
+    size = index.agg(F.sum("length")).first()[0] or 0
+    near = index.repartitionByRange(size // TASK_BYTES + 1, "file", "offset").sortWithinPartitions("file", "offset")
+    return near.mapInArrow(read, RECORD_SCHEMA)

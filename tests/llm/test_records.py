@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfmark.llm import language, pseudonyms, token_counts, topk, transcripts, warc
+from shelfmark.llm.storage import in_tasks
 from shelfmark.session import new_work_dir
 
 
@@ -116,6 +117,12 @@ def test_token_counts_across_blocks(spark, scratch):
     ]
 
 
+def test_few_rows_of_much_work_are_dealt_to_many_tasks(spark):
+    rows = in_tasks(spark.range(0, 40, 1, 1), "id")
+    assert rows.groupBy(F.spark_partition_id()).count().count() > 10
+    assert in_tasks(rows.limit(0), "id").count() == 0
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://a.example/ x", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", None), (4, "u", ""), (5, "u", "\r\n\r\nWARC/1.1"), (5, "u", "\r\n\r\nWARC/1.1"), (None, "u", "alone")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
