@@ -58,6 +58,19 @@ def row_differences(old: DataFrame, new: DataFrame, key: str, buckets: int | Non
     return kept[0].join(kept[1], "row_key", "full").select("row_key", F.explode(found).alias("found")).select("row_key", "found.*")
 
 
+def change_counts(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """One row ``rows_before, added, removed, changed, rows_after`` for two versions of a table."""
+    change = F.col("change")
+    found = row_differences(old, new, key).agg(
+        F.count_if(change == "added").alias("added"),
+        F.count_if(change == "removed").alias("removed"),
+        F.count_distinct(F.when(change == "changed", F.col("row_key"))).alias("changed"),
+    )
+    sizes = [side.agg(F.count("*").alias(name)) for side, name in ((old, "rows_before"), (new, "rows_after"))]
+    both = found.unionByName(sizes[0], allowMissingColumns=True).unionByName(sizes[1], allowMissingColumns=True)
+    return both.agg(*[F.max(c).alias(c) for c in ("rows_before", "added", "removed", "changed", "rows_after")])
+
+
 def differences_sql(key: str, columns: list[str], old: str = "old", new: str = "new") -> str:
     """Reference SQL (DuckDB) for the differences between the tables ``old`` and ``new``."""
     both = f"FROM {old} o FULL JOIN {new} n ON o.{key} = n.{key}"

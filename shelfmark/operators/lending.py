@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.dates import AsOf
+from shelfmark.functions.text import collation_key
 from shelfmark.operators.dedupe import distinct_loans
 from shelfmark.operators.running import running_before
 from shelfmark.session import checkpoint_root
@@ -151,6 +152,47 @@ def expected_return_dates(loans: DataFrame, as_of=None) -> DataFrame:
     )
 
 
+def items_out_per_day(loans: DataFrame, catalogue: DataFrame, as_of=None) -> DataFrame:
+    """Loans out and overdue at the end of each day: ``day, item_type, on_loan, overdue``.
+
+    Every day from the first loan to ``as_of`` has a row for every item type.  A loan
+    returned on its first day is never out.  Types that differ in case or trailing
+    blanks are one; items without a type are left out.
+
+    Each loan adds one on the day it goes out and takes it away on the day it comes back.  Those
+    steps are summed per day before they are added up along the days, so the running totals see
+    one row per type and day however many loans there are.
+    """
+    today = AsOf.parse(as_of).date_lit()
+    types = catalogue.select("item_id", collation_key("item_type").alias("item_type")).dropna().dropDuplicates(["item_id"])
+    lent = distinct_loans(loans.select("loan_id", "item_id", "loan_date", "due_date", "return_date")).join(types, "item_id")
+    late_from = F.when(F.col("due_date").isNotNull(), F.greatest("loan_date", F.date_add("due_date", 1)))
+
+    def stays_out(start) -> Column:
+        still = F.col("return_date").isNull() | (F.col("return_date") > start)
+        return F.coalesce(start.isNotNull() & still, F.lit(False)).cast("long")
+
+    def step(day, on_loan, overdue) -> Column:
+        return F.struct(day.alias("day"), on_loan.alias("on_loan"), overdue.alias("overdue"))
+
+    none = F.lit(0).cast("long")
+    out, late = stays_out(F.col("loan_date")), stays_out(late_from)
+    steps = F.array(step(F.col("loan_date"), out, none), step(late_from, none, late), step(F.col("return_date"), -out, -late))
+    daily = (
+        lent.filter(F.col("loan_date").isNotNull()).select("item_type", F.inline(steps))
+        .filter((F.col("day") <= today) & ((F.col("on_loan") != 0) | (F.col("overdue") != 0)))
+        .groupBy("item_type", "day").agg(F.sum("on_loan").alias("on_loan"), F.sum("overdue").alias("overdue"))
+    )
+    first = lent.agg(F.min("loan_date").alias("first")).filter(F.col("first") <= today)
+    days = first.select(F.explode(F.sequence("first", today)).alias("day"))
+    every = types.select("item_type").distinct().join(F.broadcast(days)).select("item_type", "day", none.alias("on_loan"), none.alias("overdue"))
+    so_far = Window.partitionBy("item_type").orderBy("day")
+    return (
+        every.unionByName(daily).groupBy("item_type", "day").agg(F.sum("on_loan").alias("on_loan"), F.sum("overdue").alias("overdue"))
+        .select("day", "item_type", F.sum("on_loan").over(so_far).alias("on_loan"), F.sum("overdue").over(so_far).alias("overdue"))
+    )
+
+
 # Reference SQL (DuckDB), default reporting moment 2025-01-01 12:00:00.
 ALSO_BORROWED_ITEMS_SQL = """
 WITH l AS (SELECT DISTINCT member_id, item_id FROM loans SEMI JOIN catalogue USING (item_id)),
@@ -187,3 +229,13 @@ e AS (
 SELECT loan_id, CAST(loan_date + CAST(expected AS INTEGER) AS DATE) AS expected_return_date, chance AS return_chance_30
 FROM l JOIN e USING (period, days) WHERE is_open
 """
+
+ITEMS_OUT_PER_DAY_SQL = """
+WITH c AS (SELECT DISTINCT item_id, lower(rtrim(item_type)) AS item_type FROM catalogue WHERE item_type IS NOT NULL),
+l AS (SELECT DISTINCT loan_id, item_type, loan_date, due_date, return_date FROM loans JOIN c USING (item_id)),
+d AS (SELECT CAST(unnest(generate_series(min(loan_date), DATE '2025-01-01', INTERVAL 1 DAY)) AS DATE) AS day FROM l),
+o AS (SELECT day, item_type, count(*) AS on_loan, count(*) FILTER (due_date < day) AS overdue
+      FROM d JOIN l ON loan_date <= day AND coalesce(return_date, DATE '9999-12-31') > day GROUP BY ALL)
+SELECT day, item_type, coalesce(on_loan, 0) AS on_loan, coalesce(overdue, 0) AS overdue
+FROM d CROSS JOIN (SELECT DISTINCT item_type FROM c) LEFT JOIN o USING (day, item_type)
+"""

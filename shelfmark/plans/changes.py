@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +19,13 @@ from pyspark.sql import functions as F
 from shelfmark.functions.money import DEFAULT_RATE
 from shelfmark.operators import checkouts as checkout_ops
 from shelfmark.operators import members as member_ops
-from shelfmark.operators import deliveries, fines, removal, repayments, returns, upkeep
-from shelfmark.operators.dedupe import distinct_rows
+from shelfmark.operators import deliveries, differences, fines, removal, repayments, returns, upkeep
+from shelfmark.operators.dedupe import distinct_loans, distinct_rows
 from shelfmark.operators.identity import assign_identity as assign_identity_op
 from shelfmark.operators.identity import high_water
 from shelfmark.schema import KEYS
 from shelfmark.session import checkpoint_root
+from shelfmark.sources.fs import remove_own
 from shelfmark.sources.snapshot import last_issued_key, write_snapshot
 from shelfmark.sources.tables import read_table, table_path
 
@@ -307,6 +309,78 @@ def nightly_update(
     return _read_back(spark, snapshot, "nightly_changes")
 
 
+def apply_daily_feeds(
+    spark: SparkSession,
+    root: str,
+    as_of=None,
+    rate: Decimal | str = DEFAULT_RATE,
+    cutoff: dt.date | str = returns.DEFAULT_CUTOFF,
+    out: str | None = None,
+) -> DataFrame:
+    """Bring the library up to date with all feeds of a day, in one snapshot of its five tables.
+
+    Returns are recorded and items released, members' details updated, requested members
+    removed with their loans and fines, applicants registered, and the nightly update done, each step
+    on what the one before left.  The snapshot also holds ``registrations``, with the rule that
+    turned an applicant away, and ``refused_removals``, with the reason.  Returns, for each table,
+    how many rows there were and are, and how many were added, removed and changed.
+
+    The loans are written twice: once when the feeds are applied, as several later steps
+    read them, and once at the end.  The first copy is removed again.
+    """
+    checkpoint_root(spark)
+    loans, catalogue = read_table(spark, root, "loans"), read_table(spark, root, "catalogue")
+    archived, existing = read_table(spark, root, "archived_members"), read_table(spark, root, "fine_repayments")
+    changes = read_table(spark, root, "loan_changes")
+    members = member_ops.update_member_details(
+        read_table(spark, root, "members"), read_table(spark, root, "member_updates")
+    ).checkpoint()
+    matched = removal.matched_members(members, read_table(spark, root, "removal_requests"))
+    refused = removal.archive_conflicts(matched, archived).checkpoint()
+    deleted = matched.join(refused.select("member_id"), "member_id", "left_anti").checkpoint()
+    fed = write_snapshot(
+        spark,
+        {
+            "members": members.join(deleted.select("member_id"), "member_id", "left_anti"),
+            "archived_members": archived.unionByName(removal.archive_rows(deleted, archived)),
+            "loans": removal.surviving_loans(returns.record_returns(loans, changes), deleted),
+            "fine_repayments": removal.surviving_fines(existing, loans, deleted),
+            "catalogue": returns.set_available(catalogue, returns.released_items(catalogue, loans, changes, cutoff)),
+        },
+        base=root,
+        purpose="daily-feeds-applied",
+    )
+    try:
+        members, loans, existing = (read_table(spark, fed, t) for t in ("members", "loans", "fine_repayments"))
+        last_member = last_issued_key(spark, fed, "members", members, "member_id")
+        outcomes, new_members = member_ops.register_members(read_table(spark, root, "applicants"), members, last_key=last_member)
+        new_fines, last_fine = _new_fines(spark, fed, existing, rate)
+        statuses = upkeep.refreshed_statuses(read_table(spark, fed, "catalogue"), loans, as_of)
+        snapshot = write_snapshot(
+            spark,
+            {
+                "members": members.unionByName(new_members),
+                "archived_members": read_table(spark, fed, "archived_members"),
+                "loans": fines.assess_loans(loans, as_of, rate),
+                "fine_repayments": fines.repayment_balance(existing, as_of).unionByName(new_fines),
+                "catalogue": statuses.withColumn("current_status", F.col("new_status")).drop("new_status"),
+                "registrations": outcomes,
+                "refused_removals": refused,
+            },
+            path=out, base=root,
+            purpose="daily-feeds",
+            high_water={"members": max(last_member, high_water(new_members, "member_id")), "fine_repayments": last_fine},
+        )
+    finally:
+        remove_own(spark, fed)
+    counts = []
+    for table in ("members", "catalogue", "loans", "fine_repayments", "archived_members"):
+        before, after = read_table(spark, root, table), read_table(spark, snapshot, table)
+        before = distinct_loans(before) if table == "loans" else before
+        counts.append(differences.change_counts(before, after, KEYS[table]).select(F.lit(table).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, counts)
+
+
 # ---------------------------------------------------------------- removals
 
 

@@ -212,6 +212,11 @@ def expected_return_dates(spark: SparkSession, root: str, as_of=None) -> DataFra
     return lending.expected_return_dates(read_table(spark, root, "loans"), as_of)
 
 
+def items_out_per_day(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Loans out and overdue at the end of each day, per item type."""
+    return lending.items_out_per_day(read_table(spark, root, "loans"), read_table(spark, root, "catalogue"), as_of)
+
+
 def allocate_overpayments(spark: SparkSession, root: str) -> DataFrame:
     """Which open fines each member's overpayments can cover, oldest first."""
     return overpayments.allocate_overpayments(read_table(spark, root, "fine_repayments"), read_table(spark, root, "loans"))

@@ -30,9 +30,9 @@ from shelfmark.functions.text import collation_key
 from shelfmark.operators import fines, members, removal, returns
 from shelfmark.operators.identity import high_water
 from shelfmark.schema import ARCHIVED_COLUMNS, LOANS, MEMBERS
-from shelfmark.session import new_work_dir
+from shelfmark.session import checkpoint_root, new_work_dir
 from shelfmark.sources.fs import list_names, read_text, write_text
-from shelfmark.sources.snapshot import last_issued_key, write_snapshot
+from shelfmark.sources.snapshot import is_snapshot, last_issued_key, write_snapshot
 from shelfmark.sources.tables import read_table, stream_table
 
 BatchFn = Callable[[DataFrame, int], None]
@@ -87,6 +87,20 @@ def _read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def _merged(spark: SparkSession, root: str, state: str, table: str, updated: DataFrame) -> DataFrame:
+    """``updated``, stored as the current ``table`` once all micro-batches so far are merged into it.
+
+    The table is a snapshot, so a reader never sees half of a merge.  A run that
+    brought no new micro-batch returns the one stored before.
+    """
+    prefix = f"{len(list_names(spark, f'{state}/latest')):09d}-"
+    stored = [f"{state}/merged/{n}" for n in list_names(spark, f"{state}/merged") if n.startswith(prefix)]
+    snapshot = next((path for path in stored if is_snapshot(spark, path)), None) or write_snapshot(
+        spark, {table: updated}, path=f"{state}/merged/{prefix}{uuid.uuid4().hex[:8]}", base=root
+    )
+    return read_table(spark, snapshot, table)
+
+
 # ---------------------------------------------------------------- stateless
 
 
@@ -148,12 +162,12 @@ def stream_record_returns(
 
     The stream keeps the latest event per loan (a late event never overrides
     a later-stamped one; a redelivered one changes nothing) and writes the
-    updated entries per micro-batch.  The current loans table is the stored
-    loans merged with those entries (merge on read).
+    updated entries per micro-batch.  When all input is read, they are merged into
+    the loans by ``loan_id`` and the table is stored, once per run.
     """
     state = _state(spark, state_dir, "record-returns")
     latest = _latest_returns_state(spark, root, state, max_files_per_trigger)
-    return returns.record_returns(read_table(spark, root, "loans"), latest)
+    return _merged(spark, root, state, "loans", returns.record_returns(read_table(spark, root, "loans"), latest))
 
 
 def stream_member_updates(
@@ -162,7 +176,8 @@ def stream_member_updates(
     """Members kept current from the feed of last-name and phone changes.
 
     The stream keeps, per member, the highest-seq valid update seen so far,
-    so arrival order does not matter and replays change nothing.
+    so arrival order does not matter and replays change nothing.  When all input is read,
+    they are merged into the members by ``member_id`` and the table is stored.
     """
     state = _state(spark, state_dir, "member-updates")
     source = stream_table(spark, root, "member_updates", max_files_per_trigger)
@@ -174,7 +189,7 @@ def stream_member_updates(
         "member_id long, _u struct<seq:long,last_name:string,telephone_number:string>",
     )
     merged = rows.groupBy("member_id").agg(F.max("_u").alias("_u"))
-    return members.apply_member_updates(read_table(spark, root, "members"), merged)
+    return _merged(spark, root, state, "members", members.apply_member_updates(read_table(spark, root, "members"), merged))
 
 
 def stream_validate_loans(
@@ -225,29 +240,58 @@ def stream_release_items(
 ) -> DataFrame:
     """Release items from the live return-date feed, one event per update.
 
-    Each correcting event (old and new dates both set and different) marks its
-    item, and marked items are kept across restarts.  Which of them are released
-    is decided when the result is read: their status may change and, with all changes so far,
-    one of their loans was returned after the cutoff.  A correction that arrives
-    before that loan's return therefore still counts.
+    An item is released if an event corrected a return date (old and new both set and
+    different), its status may change and, with all changes so far, one of its loans was
+    returned after the cutoff.  Releases are appended to a status table under
+    ``state_dir``: ``item_id, current_status, batch``, each item once.  Only where a later change
+    takes that last return back does the item get another row, with a null status.
+
+    The stream notes which items each micro-batch is about.  A run decides
+    about those alone, so it needs the loans of no other items, and the result doesn't
+    depend on how the feed was split.
     """
     state = _state(spark, state_dir, "release-items")
-    events = stream_table(spark, root, "loan_changes", max_files_per_trigger)
-    correcting = events.filter(
-        F.col("old_return_date").isNotNull()
-        & F.col("new_return_date").isNotNull()
-        & (F.col("old_return_date") != F.col("new_return_date"))
-    )
-    _run_sink(correcting.select("item_id").dropDuplicates(["item_id"]), state, "corrected")
-    updated = returns.record_returns(read_table(spark, root, "loans"), read_table(spark, root, "loan_changes"))
-    recent = updated.filter(F.col("return_date") > F.lit(parse_date(cutoff))).select("item_id")
-    releasable = read_table(spark, root, "catalogue").filter(returns.releasable_status()).select("item_id")
-    return (
-        spark.read.parquet(f"{state}/corrected")
-        .join(releasable, "item_id", "left_semi")
-        .join(recent, "item_id", "left_semi")
-        .withColumn("current_status", F.lit(returns.AVAILABLE))
-    )
+    corrects = F.coalesce(F.col("old_return_date") != F.col("new_return_date"), F.lit(False))
+
+    def note(batch: DataFrame, batch_id: int) -> None:
+        items = batch.groupBy("item_id").agg(F.max(corrects).alias("corrected"))
+        items.write.mode("overwrite").parquet(f"{state}/touched/batch={batch_id}")
+
+    _run_batches(stream_table(spark, root, "loan_changes", max_files_per_trigger), state, "touched", note)
+    done = _committed(spark, state)
+    decided = done[-1]["batch"] if done else -1
+    last = max([int(n.split("=")[1]) for n in list_names(spark, f"{state}/touched")], default=-1)
+    if last > decided:
+        checkpoint_root(spark)
+        touched = _read_batches(spark, f"{state}/touched", "item_id long, corrected boolean")
+        open_items = (
+            touched.groupBy("item_id").agg(F.max("corrected").alias("corrected"), F.max("batch").alias("batch"))
+            .filter(F.col("corrected") & (F.col("batch") > decided)).select("item_id").checkpoint()
+        )
+        own_loans = read_table(spark, root, "loans").join(open_items, "item_id", "left_semi")
+        updated = returns.record_returns(own_loans, read_table(spark, root, "loan_changes"))
+        recent = updated.filter(F.col("return_date") > F.lit(parse_date(cutoff))).select("item_id")
+        releasable = read_table(spark, root, "catalogue").filter(returns.releasable_status()).select("item_id")
+        released = open_items.join(releasable, "item_id", "left_semi").join(recent, "item_id", "left_semi")
+        news = (
+            open_items.join(released.withColumn("current_status", F.lit(returns.AVAILABLE)), "item_id", "left")
+            .join(_released(spark, done).withColumnRenamed("current_status", "_before"), "item_id", "left")
+            .filter(~F.col("current_status").eqNullSafe(F.col("_before")))
+            .select("item_id", "current_status", F.lit(last).alias("batch"))
+        )
+        path = f"{state}/statuses/{last:012d}-{uuid.uuid4().hex[:8]}"
+        news.write.parquet(path)
+        _commit(spark, state, last, {"statuses": path})
+    return _released(spark, _committed(spark, state))
+
+
+def _released(spark: SparkSession, done: list[dict]) -> DataFrame:
+    """The released items in the status table's committed parts."""
+    if not done:
+        return spark.createDataFrame([], "item_id long, current_status string")
+    rows = spark.read.parquet(*[d["statuses"] for d in done])
+    latest = rows.groupBy("item_id").agg(F.max_by("current_status", "batch").alias("current_status"))
+    return latest.filter(F.col("current_status").isNotNull())
 
 
 def stream_archive_members(

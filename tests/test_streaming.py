@@ -64,6 +64,12 @@ STREAMS = {
         "removal_requests",
         "request_id",
     ),
+    "release_items": (
+        feeds.stream_release_items,
+        lambda spark, root: duckdb_rows(root, feeds.STREAM_RELEASE_ITEMS_SQL),
+        "loan_changes",
+        "change_id",
+    ),
     "removal_requests": (
         feeds.stream_removal_requests,
         changes.replay_removal_requests,
