@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MARKER = re.compile(r"^\s*(?:#{1,4}\s*|\*\*|\[|<\|?)?\s*([A-Za-z][A-Za-z ]{0,19}?)\s*(?:\*\*\s*:|:\s*\*\*|\|?>|\]\s*:?|:)\s*")
+TAG_START = re.compile(r"<(\\*)\|")
 CLOSING_TAG = re.compile(r"</([A-Za-z]+)>")
 # Words that name a speaker; any other marker is of kind "name".
 SPEAKERS = {
@@ -151,8 +152,12 @@ def turns_of(text: str | None, model: RoleModel) -> list[dict]:
 
 
 def rendered(turns: list[dict]) -> str:
-    """Turns in canonical form: ``<|role|>``, the text and ``<|end|>``, each on lines of their own."""
-    return "".join(f"<|{turn['role']}|>\n{turn['text']}\n<|end|>\n" for turn in turns)
+    """Turns in canonical form: ``<|role|>``, the text and ``<|end|>``, each on lines of their own.
+
+    ``<|`` inside a text becomes ``<\\|``, with one more backslash if it has some already.  So no
+    text can end its turn or begin another, and taking one backslash away gives it back.
+    """
+    return "".join(f"<|{turn['role']}|>\n{TAG_START.sub(r'<\\\1|', turn['text'])}\n<|end|>\n" for turn in turns)
 
 
 def parse_transcripts(transcripts: DataFrame, model: RoleModel) -> DataFrame:
