@@ -177,14 +177,20 @@ def near_duplicate_groups(rows: DataFrame, distance: int = MAX_DISTANCE) -> Data
 
     ``rows`` is read more than once, so it should be a stored table.  Rows with
     equal ids are grouped like any others.  Null ids count for
-    ``component_id`` only where a group has no other.
+    ``component_id`` only where a group has no other.  A column ``component_id``
+    that ``rows`` has already is replaced.
+
+    Only fingerprints with links are brought together by component.  The components'
+    smallest ids are stored before they are joined back, so that adaptive execution can split
+    the fingerprints of a very large component over tasks.
     """
     firsts = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     found = stored(links(firsts.select("fingerprint"), distance), "links")
     members = found.select(F.col("fingerprint").alias("member_id"), F.col("other").alias("contact"))
     members = members.union(found.select("other", "other")).distinct()
     roots = connected_components(members).select(F.col("member_id").alias("fingerprint"), F.col("group_id").alias("root"))
-    rooted = firsts.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    components = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return rows.join(components, "fingerprint")
+    linked = stored(firsts.join(roots, "fingerprint"), "linked")
+    smallest = stored(linked.groupBy("root").agg(F.min("first").alias("component_id")), "components")
+    components = linked.join(smallest, "root").select("fingerprint", "component_id")
+    own = firsts.join(components, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "first").alias("component_id"))
+    return rows.drop("component_id").join(own, "fingerprint")

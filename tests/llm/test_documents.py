@@ -173,9 +173,19 @@ def test_near_duplicate_groups(spark):
     found = {r.doc_id: r.component_id for r in simhash.near_duplicate_groups(rows).collect()}
     assert found == dict(enumerate(group))
     # Crowded places are compared block by block, with the same links.
-    links = simhash.links(rows.select("fingerprint").distinct(), block=2)
-    values = {s: group[i] for i, s in enumerate(signed)}
-    assert all(values[r.fingerprint] == values[r.other] for r in links.collect())
+    links = simhash.links(rows.select("fingerprint").distinct(), block=2).collect()
+    joined = {s: {s} for s in signed}
+    for a, b in links:
+        if joined[a] is not joined[b]:
+            joined[a] |= joined[b]
+            joined.update(dict.fromkeys(joined[b], joined[a]))
+    assert all(joined[s] == {other for other, g in zip(signed, group) if g == group[i]} for i, s in enumerate(signed))
+    # Ids may be null or repeated, and an older result is replaced.
+    again = spark.createDataFrame([(None, 1, 5), (None, 3, 5), (9, 3, 5), (9, -1, 5), (None, 1 << 40, 5), (None, (1 << 40) + 1023, 5)], "doc_id long, fingerprint long, component_id long")
+    found = simhash.near_duplicate_groups(stored(again, "prints"))
+    assert sorted(map(str, found.select("fingerprint", "component_id").collect())) == sorted(
+        f"Row(fingerprint={p}, component_id={c})" for p, c in [(1, 9), (3, 9), (3, 9), (-1, 9), (1 << 40, 9), ((1 << 40) + 1023, None)]
+    )
 
 
 def test_simhash_of_whole_texts():
