@@ -14,11 +14,16 @@ from pyspark.sql.types import BinaryType
 ROWS_A_BUCKET = 200
 
 
+def _hashes(rows: DataFrame, columns: list[str]) -> list[Column]:
+    """Two hashes of each row's values."""
+    # Hashing skips nulls, so a mask tells where they are.
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in columns])
+    return [F.xxhash64(F.lit(seed), nulls, *columns) for seed in (1, 2)]
+
+
 def _digests(rows: DataFrame, bucket: Column) -> DataFrame:
     """Per bucket the number of its rows and two sums over their hashes."""
-    # Hashing skips nulls, so a mask tells where they are.
-    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in rows.columns])
-    hashes = [F.sum(F.xxhash64(F.lit(seed), nulls, *rows.columns).cast("decimal(20,0)")).alias(f"sum{seed}") for seed in (1, 2)]
+    hashes = [F.sum(h.cast("decimal(20,0)")).alias(f"sum{i}") for i, h in enumerate(_hashes(rows, rows.columns))]
     return rows.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("n"), *hashes)
 
 
@@ -58,17 +63,28 @@ def row_differences(old: DataFrame, new: DataFrame, key: str, buckets: int | Non
     return kept[0].join(kept[1], "row_key", "full").select("row_key", F.explode(found).alias("found")).select("row_key", "found.*")
 
 
-def change_counts(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """One row ``rows_before, added, removed, changed, rows_after`` for two versions of a table."""
-    change = F.col("change")
-    found = row_differences(old, new, key).agg(
-        F.count_if(change == "added").alias("added"),
-        F.count_if(change == "removed").alias("removed"),
-        F.count_distinct(F.when(change == "changed", F.col("row_key"))).alias("changed"),
+def change_counts(old: DataFrame, new: DataFrame, key: str, copies: bool = False) -> DataFrame:
+    """One row ``rows_before, added, removed, changed, rows_after`` for two versions of a table.
+
+    Every row is told by its key and two hashes of its values, so that only these are shuffled however
+    many rows changed.  With ``copies``, rows that share a key are copies and count once.
+    """
+
+    def hashed(side: DataFrame, name: str) -> DataFrame:
+        return side.select(F.col(key).alias("row_key"), *[h.alias(f"{name}{i}") for i, h in enumerate(_hashes(side, old.columns))])
+
+    both = hashed(old, "old").unionByName(hashed(new, "new"), allowMissingColumns=True)
+    sides = ("old0", "old1", "new0", "new1")
+    keys = both.groupBy("row_key").agg(*[F.max(c).alias(c) for c in sides], F.count("old0").alias("before"), F.count("new0").alias("after"))
+    is_old, is_new = F.col("before") > 0, F.col("after") > 0
+    rows = [F.count_if(c) for c in (is_old, is_new)] if copies else [F.coalesce(F.sum(c), F.lit(0)) for c in ("before", "after")]
+    return keys.agg(
+        rows[0].cast("long").alias("rows_before"),
+        F.count_if(~is_old).alias("added"),
+        F.count_if(~is_new).alias("removed"),
+        F.count_if(is_old & is_new & ((F.col("old0") != F.col("new0")) | (F.col("old1") != F.col("new1")))).alias("changed"),
+        rows[1].cast("long").alias("rows_after"),
     )
-    sizes = [side.agg(F.count("*").alias(name)) for side, name in ((old, "rows_before"), (new, "rows_after"))]
-    both = found.unionByName(sizes[0], allowMissingColumns=True).unionByName(sizes[1], allowMissingColumns=True)
-    return both.agg(*[F.max(c).alias(c) for c in ("rows_before", "added", "removed", "changed", "rows_after")])
 
 
 def differences_sql(key: str, columns: list[str], old: str = "old", new: str = "new") -> str:

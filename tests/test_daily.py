@@ -8,7 +8,7 @@ import random
 import pytest
 
 from helpers import duckdb_rows, frame, rows
-from shelfmark.operators import lending
+from shelfmark.operators import differences, lending
 from shelfmark.plans import changes, reports
 from shelfmark.sources.snapshot import recorded_high_water
 from shelfmark.sources.tables import read_table
@@ -63,3 +63,12 @@ def test_items_out_on_odd_dates(spark):
             expected.append((today, kind, len(out), sum((x["due_date"] or dt.date.max) < today for x in out)))
     assert rows(found.collect()) == rows(expected)
     assert lending.items_out_per_day(frame(spark, "loans", []), catalogue).count() == 0
+
+
+def test_changes_are_counted_in_one_pass(spark):
+    old = spark.createDataFrame([(1, "a", None), (1, "a", None), (2, "b", 1), (3, None, 1), (4, "d", 1)], "id long, a string, b int")
+    new = spark.createDataFrame([(1, "a", None), (2, "b ", 1), (3, None, None), (5, "e", 1)], "id long, a string, b int")
+    for copies, before in ((True, 4), (False, 5)):
+        found = differences.change_counts(old, new, "id", copies=copies)
+        assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+        assert tuple(found.first()) == (before, 1, 1, 2, 4)
