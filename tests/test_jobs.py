@@ -167,3 +167,9 @@ def test_item_demand_forecast_held_out_weeks(spark, data_root):
     assert model_error <= 1.25 * naive_error
     books = joined[joined["item_type"] == "Book"]
     assert (books["forecast_loans"] - books["loans"]).abs().mean() < 0.1 * books["loans"].mean()
+
+
+def test_features_pass_no_table_through_the_driver(spark, data_root):
+    loans, members, catalogue = (read_table(spark, f"{data_root}/sf0.001", t) for t in ("loans", "members", "catalogue"))
+    features = models._member_item_features(loans, members, catalogue)
+    assert "Broadcast" not in features._jdf.queryExecution().executedPlan().toString()
