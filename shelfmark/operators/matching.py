@@ -26,7 +26,7 @@ STEPS = 100
 
 
 def details(people: DataFrame, key: str) -> DataFrame:
-    """``key`` and an array with an exact and a rough form of each detail.
+    """``key``, a number for the row, and an array with an exact and a rough form of each detail, hashed.
 
     Case, outer blanks and blanks in telephone numbers don't matter.  Names are roughly
     equal if they begin with the same letter and end with the same two, birthdays
@@ -37,13 +37,14 @@ def details(people: DataFrame, key: str) -> DataFrame:
         return F.nullif(F.lower(F.trim(F.col(name))), F.lit(""))
 
     def both(exact: Column, rough: Column) -> Column:
-        return F.struct(exact.cast("string").alias("exact"), rough.cast("string").alias("rough"))
+        forms = {"exact": exact.cast("string"), "rough": rough.cast("string")}
+        return F.struct(*[F.when(form.isNotNull(), F.xxhash64(form)).alias(name) for name, form in forms.items()])
 
     names = [both(text(n), F.concat(F.substring(text(n), 1, 1), F.right(text(n), F.lit(2)))) for n in DETAILS[:2]]
     phone = F.nullif(F.regexp_replace("telephone_number", r"\s", ""), F.lit(""))
     birthday = both(F.col("date_of_birth"), F.date_format("date_of_birth", "yyyy-MM"))
     address = both(F.concat_ws("|", text("address_line1"), text("postcode")), text("postcode"))
-    return people.select(key, F.array(*names, birthday, both(phone, phone), address).alias("details"))
+    return people.select(key, F.monotonically_increasing_id().alias("row"), F.array(*names, birthday, both(phone, phone), address).alias("details"))
 
 
 def chance_agreement(left: DataFrame, right: DataFrame) -> np.ndarray:
@@ -97,29 +98,25 @@ def likely_duplicates(applications: DataFrame, members: DataFrame, least: float
     if not pairs:
         return spark.createDataFrame([], left.select("record").schema.add("member_id", "long").add("match_probability", "double"))
 
-    def blocks(side: DataFrame) -> DataFrame:
-        keys = [
-            F.when(
-                F.col("details")[a]["exact"].isNotNull() & F.col("details")[b]["exact"].isNotNull(),
-                F.struct(F.lit(i).alias("block"), F.xxhash64(F.col("details")[a]["exact"], F.col("details")[b]["exact"]).alias("value")),
-            )
-            for i, (a, b) in enumerate(BLOCKS)
-        ]
-        return side.select("*", F.explode(F.array_compact(F.array(*keys))).alias("key"))
+    def blocks(side: DataFrame, row: str) -> DataFrame:
+        pairs = [(F.col("details")[a]["exact"], F.col("details")[b]["exact"]) for a, b in BLOCKS]
+        keys = [F.when(a.isNotNull() & b.isNotNull(), F.xxhash64(F.lit(i), a, b)) for i, (a, b) in enumerate(pairs)]
+        return side.select(F.col("row").alias(row), F.explode(F.array_compact(F.array(*keys))).alias("key"))
 
     def equal(detail: int, form: str = "exact") -> Column:
         return F.col("details")[detail][form] == F.col("others")[detail][form]
 
-    # A pair may meet in several blocks; the first counts.
-    first = F.coalesce(*[F.when(equal(a) & equal(b), F.lit(i)) for i, (a, b) in enumerate(BLOCKS)])
+    # Only numbers of rows meet in the blocks, and each pair that met gets its details once.  All
+    # sides grow with the members, so none is broadcast through the driver.
+    met = blocks(left, "left_row").join(blocks(right, "right_row").hint("merge"), "key").select("left_row", "right_row").distinct()
     levels = [
         F.when(equal(i), EQUAL).when(equal(i, "rough"), SIMILAR).when(equal(i).isNull(), UNKNOWN).otherwise(DIFFERENT)
         for i in range(len(DETAILS))
     ]
     pattern = sum((level * 4**i for i, level in enumerate(levels)), F.lit(0))
     compared = (
-        blocks(left).join(blocks(right).withColumnRenamed("details", "others"), "key")
-        .filter(first == F.col("key.block"))
+        met.join(left.withColumnRenamed("row", "left_row").hint("merge"), "left_row")
+        .join(right.withColumnsRenamed({"row": "right_row", "details": "others"}).hint("merge"), "right_row")
         .select("record", "member_id", pattern.cast("int").alias("pattern"))
         .checkpoint()
     )

@@ -137,3 +137,10 @@ def test_level_changes_of_made_up_loans(spark):
     found = levels.lending_level_changes(frame(spark, "loans", loans + loans[:5]), catalogue).collect()
     assert [(r.item_type, str(r.first_week), r.weeks) for r in sorted(found, key=lambda r: r.first_week)] == [("book", "2024-01-08", 19), ("book", "2024-05-20", 23)]
     assert levels.lending_level_changes(frame(spark, "loans", []), catalogue).count() == 0
+
+
+def test_people_are_compared_by_hashes(spark):
+    people = matching.details(frame(spark, "members", [{"member_id": 1, "first_name": " Ann"}, {"member_id": 2, "first_name": "ann"}]), "member_id")
+    assert {f.dataType.simpleString() for f in people.schema["details"].dataType.elementType} == {"bigint"}
+    one, two = people.collect()
+    assert one.details == two.details and one.details[1].exact is None
