@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +20,42 @@ from shelfmark.session import checkpoint_root
 VERY_ACTIVE_ITEMS, VERY_ACTIVE_MEMBERS = 1000, 8
 
 
+def _partners(k: int, min_members: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per item, the ``k`` others that most lists have, very active members included.
+
+    The rows are sorted by item, so no more than one item's lists and a batch are held.
+    """
+
+    def counted() -> pa.RecordBatch:
+        item, other, both = map(np.concatenate, zip(*held))
+        item, other, both = (c[item != other] for c in (item, other, both))
+        order = np.lexsort((other, item))
+        item, other, both = item[order], other[order], both[order]
+        first = np.flatnonzero(np.append(True, (item[1:] != item[:-1]) | (other[1:] != other[:-1])))[: len(item)]
+        members = np.diff(first, append=len(item)) + np.bitwise_count(both[first])
+        found = [c[members >= min_members] for c in (item[first], other[first], members)]
+        order = np.lexsort((found[1], -found[2], found[0]))
+        item, other, members = (c[order] for c in found)
+        best = np.arange(len(item)) - np.searchsorted(item, item) < k
+        return pa.RecordBatch.from_arrays([pa.array(c[best]) for c in (item, other, members)], ["item_id", "other_item_id", "members"])
+
+    held = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        items, times = batch["item_id"].to_numpy(), batch["others"].value_lengths().to_numpy()
+        masks = np.repeat(batch["mask"].to_numpy(), times) & batch["masks"].flatten().to_numpy()
+        columns = np.repeat(items, times), batch["others"].flatten().to_numpy(), masks
+        last = int(np.searchsorted(columns[0], items[-1]))  # here the last item begins, which may go on
+        if last or (held and held[-1][0][0] != items[-1]):
+            held.append([c[:last] for c in columns])
+            yield counted()
+            held = []
+        held.append([c[last:] for c in columns])
+    if held:
+        yield counted()
+
+
 def also_borrowed_items(
     loans: DataFrame,
     catalogue: DataFrame,
@@ -52,16 +93,16 @@ def also_borrowed_items(
     else:
         usual = lent.withColumn("mask", F.lit(0))
 
-    others = usual.select("member_id", F.col("item_id").alias("other_item_id"), F.col("mask").alias("other_mask"))
-    pairs = (
-        usual.join(others, "member_id")
-        .filter("item_id < other_item_id")
-        .groupBy("item_id", "other_item_id")
-        .agg((F.count("*") + F.bit_count(F.first("mask").bitwiseAND(F.first("other_mask")))).alias("members"))
-        .filter(F.col("members") >= min_members)
+    # Each item gets its borrowers' whole lists, and is compared with the others where these meet.
+    own = F.collect_list(F.struct("item_id", F.col("mask").cast("short").alias("mask")))
+    found = (
+        usual.groupBy("member_id").agg(own.alias("own")).filter(F.size("own") > 1)
+        .select(F.col("own.item_id").alias("others"), F.col("own.mask").alias("masks"))
+        .select("others", "masks", F.posexplode("others").alias("at", "item_id"))
+        .select("item_id", F.col("masks")[F.col("at")].alias("mask"), "others", "masks")
+        .repartition("item_id").sortWithinPartitions("item_id")
+        .mapInArrow(partial(_partners, k, min_members), "item_id long, other_item_id long, members long")
     )
-    found = pairs.select("item_id", F.explode(F.array(F.array("item_id", "other_item_id"), F.array("other_item_id", "item_id"))).alias("pair"), "members")
-    found = found.select(F.col("pair")[0].alias("item_id"), F.col("pair")[1].alias("other_item_id"), "members")
     if len(active) >= min_members:
         # One more than k of each mask, as an item isn't its own partner.
         first = F.row_number().over(Window.partitionBy("mask").orderBy("item_id"))

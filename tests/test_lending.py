@@ -77,3 +77,16 @@ def test_overpayments_go_to_the_oldest_open_fines(spark):
                     balance[paid] += amount
                     balance[due] -= amount
     assert len(expected) > 20 and rows(found.collect()) == rows(expected)
+
+
+@pytest.mark.parametrize("batch", [1, 3, 10_000])
+def test_borrowed_together_without_joining_loans_with_loans(spark, data_root, batch):
+    root, setting = f"{data_root}/sf0.001", "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, batch)
+    try:
+        found = lending.also_borrowed_items(read_table(spark, root, "loans"), read_table(spark, root, "catalogue"), active_items=10_000)
+        assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+        assert rows(found.collect()) == duckdb_rows(root, lending.ALSO_BORROWED_ITEMS_SQL)
+    finally:
+        spark.conf.set(setting, before)
