@@ -72,31 +72,23 @@ def load_library_snapshot(spark: SparkSession, root: str, out: str | None = None
     written counts are read back and checked before there is a snapshot.
     """
     raw = read_tables(spark, root, *LIBRARY_TABLES)
-    distinct = {t: df.distinct() for t, df in raw.items()}
-    violations = integrity.validate_library(distinct)
-    # The audit runs once: its per-key rule lists are kept for the ten writes
-    # below (a lost block is recomputed from lineage, not lost).
+    # Copies collapse where the rows of a key are, and are kept there for the audit and both halves (a
+    # lost block is recomputed from lineage, not lost): what goes by key moves no rows again.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    distinct = {t: df.repartition(parts, KEYS[t]).distinct().persist(StorageLevel.MEMORY_AND_DISK) for t, df in raw.items()}
     rules = (
-        violations.groupBy("table_name", "row_key")
+        integrity.validate_library(distinct).groupBy("table_name", "row_key")
         .agg(F.sort_array(F.collect_set("rule")).alias("rules"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    without_key = {r.table_name: r.rules for r in rules.filter("row_key is null").collect()}  # a row a table
 
     outputs: dict[str, DataFrame] = {}
-    tagged_tables: list[DataFrame] = []
     for t, df in distinct.items():
         key = KEYS[t]
-        bad_keys = rules.filter(F.col("table_name") == t).select(F.col("row_key").alias(key), "rules")
-        tagged = df.join(bad_keys, df[key].eqNullSafe(bad_keys[key]), "left").drop(bad_keys[key])
-        tagged = tagged.withColumn(
-            "rules",
-            F.when(F.col(key).isNull(), F.coalesce(F.col("rules"), F.array(F.lit("not_null")))).otherwise(
-                F.col("rules")
-            ),
-        )
-        # Each table is de-duplicated and tagged once, for its good and bad halves.
-        tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
-        tagged_tables.append(tagged)
+        bad_keys = rules.filter((F.col("table_name") == t) & F.col("row_key").isNotNull()).select(F.col("row_key").alias(key), "rules")
+        no_key = F.array(*map(F.lit, without_key.get(t, ["not_null"])))
+        tagged = df.join(bad_keys, key, "left").select(*df.columns, F.when(F.col(key).isNull(), no_key).otherwise(F.col("rules")).alias("rules"))
         outputs[t] = tagged.filter(F.col("rules").isNull()).drop("rules")
         outputs[f"{t}_quarantine"] = tagged.filter(F.col("rules").isNotNull())
 
@@ -107,7 +99,7 @@ def load_library_snapshot(spark: SparkSession, root: str, out: str | None = None
         F.max("_key").alias("high"),
     )
     distinct_counts = _per_table(
-        [df.select(F.lit(t).alias("table_name")) for t, df in zip(LIBRARY_TABLES, tagged_tables)],
+        [df.select(F.lit(t).alias("table_name")) for t, df in distinct.items()],
         F.count(F.lit(1)).alias("n"),
     )
     report = []
@@ -136,7 +128,7 @@ def load_library_snapshot(spark: SparkSession, root: str, out: str | None = None
         high_water={t: raw_stats.get(t, {}).get("high") for t in LIBRARY_TABLES},
         check=check_counts,
     )
-    for df in (rules, *tagged_tables):
+    for df in (rules, *distinct.values()):
         df.unpersist()
     return spark.createDataFrame(
         report, "table_name string, rows_read long, rows_distinct long, rows_written long, rows_quarantined long"

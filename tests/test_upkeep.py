@@ -7,8 +7,9 @@ import datetime as dt
 import pytest
 
 from helpers import frame, rows
+from shelfmark.operators import integrity
 from shelfmark.operators.checkouts import new_loans, record_checkouts
-from shelfmark.plans import changes
+from shelfmark.plans import audit, changes
 from shelfmark.sources.snapshot import is_snapshot, recorded_high_water, write_snapshot
 from shelfmark.sources.tables import read_table
 
@@ -80,3 +81,15 @@ def test_failed_check_leaves_no_snapshot(spark, scratch):
     with pytest.raises(RuntimeError, match="counts differ"):
         write_snapshot(spark, {"numbers": spark.range(3)}, path=f"{scratch}/refused", check=refuse)
     assert not is_snapshot(spark, f"{scratch}/refused")
+
+
+def test_snapshot_load_collapses_copies_once(spark, data_root, scratch, monkeypatch):
+    audited, validate = {}, integrity.validate_library
+
+    def kept(tables):
+        audited.update({name: df.storageLevel.useMemory for name, df in tables.items()})
+        return validate(tables)
+
+    monkeypatch.setattr(integrity, "validate_library", kept)
+    audit.load_library_snapshot(spark, f"{data_root}/sf0.001", out=f"{scratch}/loaded")
+    assert len(audited) == 5 and all(audited.values())
